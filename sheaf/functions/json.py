@@ -65,7 +65,7 @@ def leaves_to_json(leaves: Column) -> Column:
             F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
             F.lit(0),
             lambda a, k: F.when(
-                (k <= m) & (a == k - 1) & (F.element_at(prev, k) == F.element_at(segs, k)), k
+                (k <= m) & (a == k - 1) & (F.try_element_at(prev, k) == F.try_element_at(segs, k)), k
             ).otherwise(a),
         )
         close = F.when(F.size(prev) == 0, F.lit("")).otherwise(
@@ -78,7 +78,7 @@ def leaves_to_json(leaves: Column) -> Column:
             ),
             "",
         )
-        leaf = F.concat(json_string(F.element_at(segs, -1)), F.lit(":"), json_string(e["value"]))
+        leaf = F.concat(json_string(F.try_element_at(segs, F.lit(-1))), F.lit(":"), json_string(e["value"]))
         return F.struct(F.concat(acc["out"], close, opens, leaf).alias("out"), segs.alias("prev"))
 
     def finish(acc: Column) -> Column:
@@ -92,7 +92,7 @@ def leaves_to_json(leaves: Column) -> Column:
 def subtree(leaves: Column, key: str) -> Column:
     """Leaves under top-level ``key`` (path longer than one segment), with ``key`` removed."""
     return F.transform(
-        F.filter(leaves, lambda e: (F.element_at(e["segs"], 1) == key) & (F.size(e["segs"]) > 1)),
+        F.filter(leaves, lambda e: (F.try_element_at(e["segs"], F.lit(1)) == key) & (F.size(e["segs"]) > 1)),
         lambda e: F.struct(
             F.slice(e["segs"], 2, F.size(e["segs"]) - 1).alias("segs"), e["value"].alias("value"), e["pos"].alias("pos")
         ),
@@ -101,19 +101,19 @@ def subtree(leaves: Column, key: str) -> Column:
 
 def without_keys(leaves: Column, keys: list[str]) -> Column:
     """Leaves whose top-level key is none of ``keys``."""
-    return F.filter(leaves, lambda e: ~F.element_at(e["segs"], 1).isin(*keys))
+    return F.filter(leaves, lambda e: ~F.try_element_at(e["segs"], F.lit(1)).isin(*keys))
 
 
 def leaf_value(leaves: Column, path: list[str]) -> Column:
     """The value of the leaf at exactly ``path``, or null when there is none."""
     target = F.array(*[F.lit(p) for p in path])
     hit = F.filter(leaves, lambda e: e["segs"] == target)
-    return F.element_at(hit, -1)["value"]
+    return F.try_element_at(hit, F.lit(-1))["value"]
 
 
 def has_branch(leaves: Column, key: str) -> Column:
     """True when top-level ``key`` holds an object (some leaf path extends it)."""
-    return F.exists(leaves, lambda e: (F.element_at(e["segs"], 1) == key) & (F.size(e["segs"]) > 1))
+    return F.exists(leaves, lambda e: (F.try_element_at(e["segs"], F.lit(1)) == key) & (F.size(e["segs"]) > 1))
 
 
 def object_or_null(leaves: Column) -> Column:

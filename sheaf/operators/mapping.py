@@ -50,7 +50,7 @@ def cell_leaves(cells: Column) -> Column:
 
 def last_cell_value(cells: Column, path: str) -> Column:
     """Value of the last ``cells`` entry whose path is exactly ``path`` (null when none)."""
-    return F.element_at(F.filter(cells, lambda c: c["path"] == path), -1)["value"]
+    return F.try_element_at(F.filter(cells, lambda c: c["path"] == path), F.lit(-1))["value"]
 
 
 def address_json(leaves: Column, bare: Column | None = None) -> Column:
