@@ -110,7 +110,10 @@ def header_tree(header: Column) -> Column:
             c["path"].alias("path"),
             (
                 (F.size(c["path"]) > 0)
-                & ~F.exists(cols, lambda d: (d["position"] > c["position"]) & overlaps(d["path"], c["path"]))
+                & ~F.exists(
+                    cols,
+                    lambda d: (d["position"] > c["position"]) & (F.size(d["path"]) > 0) & overlaps(d["path"], c["path"]),
+                )
             ).alias("kept"),
         ),
     )
