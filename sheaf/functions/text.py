@@ -88,3 +88,14 @@ def effective_batch_size(c: Column | str, default: int = 1000) -> Column:
         .when(number < 0, F.lit(1).cast("bigint"))
         .otherwise(number)
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``csv_files`` view, used to test
+# :func:`effective_batch_size`; the white-space class is :data:`WHITE_SPACE`.
+EFFECTIVE_BATCH_SIZE_SQL = r"""
+    SELECT file_id,
+           CAST(CASE WHEN v IS NULL OR v = 0 THEN 1000 WHEN v < 0 THEN 1 ELSE v END AS BIGINT) AS batch_size
+    FROM (SELECT file_id,
+                 TRY_CAST(nullif(regexp_extract(batch_size, '^[\s\x{0B}\p{Zs}\x{2028}\x{2029}\x{FEFF}]*([+-]?[0-9]+)', 1), '')
+                          AS BIGINT) AS v
+          FROM csv_files) f"""

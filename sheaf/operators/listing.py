@@ -54,3 +54,31 @@ def listing_replies(requests: DataFrame, users: DataFrame) -> DataFrame:
         limits.join(F.broadcast(top), F.col("rank") <= F.col("limit"), "inner")
         .select("request_id", "rank", *USER_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB dialect) over ``user_store`` and ``listing_requests``
+# views, used to test listings. The white-space class matches the loader's
+# (tab, line breaks, Unicode space separators, U+2028, U+2029, U+FEFF).
+_WS_SQL = r"[\s\x{0B}\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
+
+LISTING_LIMIT_SQL = rf"""
+    SELECT request_id,
+           CAST(CASE WHEN v IS NULL OR v = 0 THEN 100 WHEN v < 1 THEN 1 WHEN v > 500 THEN 500
+                     ELSE v END AS INTEGER) AS "limit"
+    FROM (SELECT request_id,
+                 TRY_CAST(nullif(regexp_extract(limit_text, '^{_WS_SQL}*([+-]?[0-9]+)', 1), '') AS DOUBLE) AS v
+          FROM listing_requests) r"""
+
+LATEST_ROWS_SQL = """
+    SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS rank,
+           id, name, age, address, additional_info
+    FROM user_store
+    ORDER BY id DESC
+    LIMIT 100"""
+
+LISTING_REPLIES_SQL = f"""
+    WITH limits AS ({LISTING_LIMIT_SQL}),
+    ranked AS (SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS rank, *
+               FROM user_store)
+    SELECT l.request_id, r.rank, r.id, r.name, r.age, r.address, r.additional_info
+    FROM limits l JOIN ranked r ON r.rank <= l."limit\""""

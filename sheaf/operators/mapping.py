@@ -173,3 +173,51 @@ def constraint_violations(records: DataFrame) -> DataFrame:
     return records.where((name != "") & (status == "out_of_range")).select(
         "record_id", F.lit("age_out_of_range").alias("error"), age_text.alias("age_text")
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``dotted_records`` view, used to test the
+# name and age rules. The white-space class matches the loader's (tab, line
+# breaks, Unicode space separators, U+2028, U+2029, U+FEFF).
+_WS_SQL = r"[\s\x{0B}\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
+
+_PARTS_SQL = rf"""
+    SELECT record_id,
+           list_filter(cells, lambda c: c.path = 'name.firstName')[-1].value AS first,
+           list_filter(cells, lambda c: c.path = 'name.lastName')[-1].value AS last,
+           list_filter(cells, lambda c: c.path = 'age')[-1].value AS age_text
+    FROM dotted_records"""
+
+_NAMED_SQL = rf"""
+    SELECT *,
+           regexp_replace(
+               regexp_replace(coalesce(first, ''), '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') || ' ' ||
+               regexp_replace(coalesce(last, ''), '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'),
+               '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS name,
+           TRY_CAST(nullif(regexp_extract(age_text, '^{_WS_SQL}*([+-]?[0-9]+)', 1), '') AS HUGEINT) AS age_number,
+           nullif(regexp_extract(age_text, '^{_WS_SQL}*([+-]?[0-9]+)', 1), '') IS NOT NULL AS has_digits
+    FROM ({_PARTS_SQL}) p"""
+
+FULL_NAME_SQL = f"SELECT record_id, name FROM ({_NAMED_SQL}) n"
+
+LENIENT_INT_SQL = f"""
+    SELECT record_id,
+           CASE WHEN age_number BETWEEN -2147483648 AND 2147483647 THEN CAST(age_number AS INTEGER) END AS value,
+           CASE WHEN NOT has_digits THEN 'none'
+                WHEN age_number BETWEEN -2147483648 AND 2147483647 THEN 'ok'
+                ELSE 'out_of_range' END AS status
+    FROM ({_NAMED_SQL}) n"""
+
+EMPTY_NAMES_SQL = f"SELECT record_id, first, last FROM ({_NAMED_SQL}) n WHERE name = ''"
+
+AGES_WITHOUT_INTEGER_SQL = f"SELECT record_id, age_text FROM ({_NAMED_SQL}) n WHERE name <> '' AND NOT has_digits"
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+    SELECT record_id, 'age_out_of_range' AS error, age_text
+    FROM ({_NAMED_SQL}) n
+    WHERE name <> '' AND has_digits AND (age_number IS NULL OR age_number NOT BETWEEN -2147483648 AND 2147483647)"""
+
+NEW_ROW_IDS_SQL = f"""
+    SELECT record_id,
+           CAST((SELECT coalesce(max(id), 0) FROM user_store) + row_number() OVER (ORDER BY record_id) AS BIGINT) AS id
+    FROM ({_NAMED_SQL}) n
+    WHERE name <> '' AND age_number BETWEEN -2147483648 AND 2147483647"""

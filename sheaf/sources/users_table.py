@@ -102,3 +102,9 @@ class UsersTable:
             .partitionBy(LOAD_COLUMN)
             .parquet(self.path)
         )
+
+
+# Reference SQL (DuckDB dialect) over a ``user_store`` view: a table created
+# over stored rows holds exactly those rows, and a scan returns the chosen columns.
+STORED_ROWS_SQL = "SELECT id, name, age, address, additional_info FROM user_store"
+ID_AGE_SCAN_SQL = "SELECT id, age FROM user_store"
