@@ -317,28 +317,7 @@ def load_files(
     lines = _t(spark, tables_dir, "csv_lines")
     if file_ids is not None:
         files = files.where(F.col("file_id").isin(*file_ids))
-    records = cut_lineage(LD.file_records(files, lines))
-    plan = cut_lineage(LD.file_plan(files, records))
-    validated = cut_lineage(LD.validated_records(LD.scanned_records(records, plan), plan))
-    outcomes = cut_lineage(LD.with_id_offsets(LD.load_outcomes(plan, validated)))
-    first_id = table.max_id(excluding_load=load_id) + 1
-    rows = LD.stored_rows(validated, outcomes, first_id)
-    table.append(
-        rows.withColumnsRenamed(
-            {"file_id": "source_file_id", "record_no": "source_record_no", "line_no": "source_line_no"}
-        ),
-        load_id,
-    )
-    stored = table.load_rows(load_id).select(
-        F.col("source_file_id").alias("file_id"),
-        F.col("source_record_no").alias("record_no"),
-        F.col("source_line_no").alias("line_no"),
-        "id",
-        "name",
-        "age",
-        "address",
-        "additional_info",
-    )
+    outcomes, stored = LD.load(files, lines, table, load_id)
     return LoadResult(outcomes, stored, table, load_id)
 
 

@@ -32,7 +32,9 @@ from sheaf.functions import json as J
 from sheaf.functions.text import effective_batch_size, unicode_trim
 from sheaf.operators import mapping as M
 from sheaf.operators.running import running_sums_before
+from sheaf.session import cut_lineage
 from sheaf.sources import csv_text
+from sheaf.sources.users_table import UsersTable
 
 # The header must start with these names, in this order (case-sensitive).
 REQUIRED_HEADER = ["name.firstName", "name.lastName", "age"]
@@ -261,3 +263,50 @@ def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Colum
             "additional_info",
         )
     )
+
+
+def load(
+    files: DataFrame,
+    lines: DataFrame,
+    table: UsersTable,
+    load_id: str,
+    chunk_lines: int = csv_text.DEFAULT_CHUNK_LINES,
+) -> tuple[DataFrame, DataFrame]:
+    """Load ``files`` (``file_id, arrived_at, batch_size``) with their ``lines`` into ``table``.
+
+    The rows are written as partition ``load_id`` of the table; loading the same id
+    again replaces them, with the same ids. Each intermediate result is cut from its
+    lineage once, in the shared checkpoint folder, so a lost executor costs one
+    stage and every later step reads fixed inputs.
+
+    Returns ``(outcomes, rows)``: one row per file (``file_id, arrived_at, records,
+    stored, first_bad, error, stored_before``) and the stored rows (``file_id,
+    record_no, line_no, id, name, age, address, additional_info``) read back.
+    """
+    records = cut_lineage(file_records(files, lines, chunk_lines))
+    plan = cut_lineage(file_plan(files, records))
+    validated = cut_lineage(validated_records(scanned_records(records, plan), plan))
+    outcomes = cut_lineage(with_id_offsets(load_outcomes(plan, validated)))
+    first_id = table.max_id(excluding_load=load_id) + 1
+    rows = stored_rows(validated, outcomes, first_id)
+    table.append(
+        rows.withColumnsRenamed(
+            {"file_id": "source_file_id", "record_no": "source_record_no", "line_no": "source_line_no"}
+        ),
+        load_id,
+    )
+    return outcomes, source_rows(table.load_rows(load_id))
+
+
+def source_rows(rows: DataFrame) -> DataFrame:
+    """Stored rows with their source columns under the load's names."""
+    return rows.select(
+        F.col("source_file_id").alias("file_id"),
+        F.col("source_record_no").alias("record_no"),
+        F.col("source_line_no").alias("line_no"),
+        "id",
+        "name",
+        "age",
+        "address",
+        "additional_info",
+    )

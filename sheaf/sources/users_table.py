@@ -75,6 +75,10 @@ class UsersTable:
         """The rows of one load with their source columns."""
         return self._own().where(F.col(LOAD_COLUMN) == load_id).select(*USER_COLUMNS, *SOURCE_COLUMNS)
 
+    def loaded_rows(self) -> DataFrame:
+        """Every row of this table's own loads that came from a file, with its source columns."""
+        return self._own().where(F.col("source_file_id").isNotNull()).select(*USER_COLUMNS, *SOURCE_COLUMNS)
+
     def max_id(self, excluding_load: str | None = None) -> int:
         """Highest stored id, 0 when empty; a load being rewritten can be left out."""
         own = self._own()
