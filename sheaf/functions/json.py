@@ -134,3 +134,72 @@ def is_json_document(text: Column) -> Column:
         & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
         & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     )
+
+
+# Characters a JSON string must escape: quote, backslash and control characters.
+_NEEDS_ESCAPE = r'["\\\x00-\x1f]'
+
+
+def fast_json_string(s: Column) -> Column:
+    """:func:`json_string`, skipping the JSON writer for text that needs no escaping."""
+    return F.when(s.rlike(_NEEDS_ESCAPE), json_string(s)).otherwise(F.concat(F.lit('"'), s, F.lit('"')))
+
+
+TEMPLATE_TYPE = "struct<pieces:array<struct<text:string,pos:int>>,tail:string>"
+
+
+def leaves_to_template(leaves: Column) -> Column:
+    """A JSON object layout for prefix-free leaves whose ``pos`` names a cell, not a value.
+
+    Returns ``struct<pieces array<struct<text, pos>>, tail>``: the object text is
+    each piece's ``text`` followed by the JSON string of cell ``pos``, then
+    ``tail``. Null when there are no leaves. Built once per header, so records only
+    fill in their values (:func:`fill_template`).
+    """
+    ordered = F.sort_array(F.transform(leaves, lambda e: F.struct(e["segs"].alias("segs"), e["pos"].alias("pos"))))
+    start = F.struct(
+        F.array().cast("array<struct<text:string,pos:int>>").alias("out"),
+        F.array().cast("array<string>").alias("prev"),
+    )
+
+    def step(acc: Column, e: Column) -> Column:
+        prev, segs = acc["prev"], e["segs"]
+        m = F.least(F.size(prev), F.size(segs)) - 1
+        common = F.aggregate(
+            F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
+            F.lit(0),
+            lambda a, k: F.when(
+                (k <= m) & (a == k - 1) & (F.try_element_at(prev, k) == F.try_element_at(segs, k)), k
+            ).otherwise(a),
+        )
+        close = F.when(F.size(prev) == 0, F.lit("{")).otherwise(
+            F.concat(F.repeat(F.lit("}"), F.size(prev) - 1 - common), F.lit(","))
+        )
+        opens = F.array_join(
+            F.transform(
+                F.slice(segs, common + 1, F.size(segs) - 1 - common),
+                lambda s: F.concat(json_string(s), F.lit(":{")),
+            ),
+            "",
+        )
+        text = F.concat(close, opens, json_string(F.try_element_at(segs, F.lit(-1))), F.lit(":"))
+        piece = F.struct(text.alias("text"), e["pos"].cast("int").alias("pos"))
+        return F.struct(F.concat(acc["out"], F.array(piece)).alias("out"), segs.alias("prev"))
+
+    def finish(acc: Column) -> Column:
+        tail = F.concat(F.repeat(F.lit("}"), F.greatest(F.size(acc["prev"]) - 1, F.lit(0))), F.lit("}"))
+        return F.struct(acc["out"].alias("pieces"), tail.alias("tail"))
+
+    return F.when(F.size(leaves) > 0, F.aggregate(ordered, start, step, finish))
+
+
+def fill_template(template: Column, cells: Column) -> Column:
+    """The JSON object text of a :func:`leaves_to_template` layout filled with ``cells``; null for a null layout."""
+    body = F.array_join(
+        F.transform(
+            template["pieces"],
+            lambda p: F.concat(p["text"], fast_json_string(F.try_element_at(cells, p["pos"]))),
+        ),
+        "",
+    )
+    return F.when(template.isNotNull(), F.concat(body, template["tail"]))

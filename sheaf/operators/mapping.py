@@ -80,8 +80,31 @@ def person_row(
     bare ``address`` cell when the record's header has one; ``earlier_error`` is an
     error found before mapping (a malformed CSV record), which wins over the rest.
     """
+    return checked_row(
+        name,
+        age_text,
+        address_json(leaves, bare_address),
+        residual_json(leaves),
+        bare_address,
+        earlier_error,
+    )
+
+
+def checked_row(
+    name: Column,
+    age_text: Column,
+    address: Column,
+    additional_info: Column,
+    bare_address: Column | None = None,
+    earlier_error: Column | None = None,
+) -> list[Column]:
+    """Columns ``name, age, address, additional_info, error`` from a record's mapped parts.
+
+    The first error that applies is kept: ``earlier_error``, ``empty_name``,
+    ``invalid_age``, ``age_out_of_range``, ``invalid_json`` (a non-empty bare address
+    that is not one JSON document). A row with an error keeps only its name.
+    """
     parsed = lenient_int(age_text)
-    address = address_json(leaves, bare_address)
     bad_json = F.lit(False)
     if bare_address is not None:
         bad_json = F.coalesce(bare_address != "", F.lit(False)) & ~F.coalesce(
@@ -100,7 +123,7 @@ def person_row(
         name.alias("name"),
         F.when(ok, parsed["value"]).alias("age"),
         F.when(ok, address).alias("address"),
-        F.when(ok, residual_json(leaves)).alias("additional_info"),
+        F.when(ok, additional_info).alias("additional_info"),
         error.alias("error"),
     ]
 

@@ -21,7 +21,7 @@ from sheaf.operators import mapping as M
 from sheaf.operators import report as R
 from sheaf.operators.running import dense_positions
 from sheaf.plans import loading as LD
-from sheaf.session import cut_lineage, use_document_json_rules, work_path
+from sheaf.session import cut_lineage, spread, use_document_json_rules, work_path
 from sheaf.sources import sinks
 from sheaf.sources.tables import read_table
 from sheaf.sources.users_table import USER_COLUMNS, UsersTable
@@ -31,6 +31,11 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
+def _records(spark: SparkSession, d: str) -> DataFrame:
+    """The dotted records, spread over all cores: mapping them is per-record work."""
+    return spread(read_table(spark, d, "dotted_records"))
+
+
 # ---------------------------------------------------------------- the stored table
 
 
@@ -117,51 +122,51 @@ def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nest_dotted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's dotted cells as one nested JSON object."""
-    return M.nest_dotted(_t(spark, tables_dir, "dotted_records"))
+    return M.nest_dotted(_records(spark, tables_dir))
 
 
 def full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's display name."""
-    return M.full_names(_t(spark, tables_dir, "dotted_records"))
+    return M.full_names(_records(spark, tables_dir))
 
 
 def lenient_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's age text read as a leading integer, with its status."""
-    return M.lenient_ages(_t(spark, tables_dir, "dotted_records"))
+    return M.lenient_ages(_records(spark, tables_dir))
 
 
 def extract_subtree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's address subtree as JSON."""
-    return M.extract_subtree(_t(spark, tables_dir, "dotted_records"))
+    return M.extract_subtree(_records(spark, tables_dir))
 
 
 def pack_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's other fields as JSON."""
-    return M.pack_residual(_t(spark, tables_dir, "dotted_records"))
+    return M.pack_residual(_records(spark, tables_dir))
 
 
 def map_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record mapped to a users row, or to its first error."""
-    return M.map_dotted_records(_t(spark, tables_dir, "dotted_records"))
+    return M.map_dotted_records(_records(spark, tables_dir))
 
 
 def check_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose joined name is empty."""
-    return M.empty_names(_t(spark, tables_dir, "dotted_records"))
+    return M.empty_names(_records(spark, tables_dir))
 
 
 def check_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named records whose age text has no leading integer."""
-    return M.ages_without_integer(_t(spark, tables_dir, "dotted_records"))
+    return M.ages_without_integer(_records(spark, tables_dir))
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named records with an age that the table's int column refuses."""
-    return M.constraint_violations(_t(spark, tables_dir, "dotted_records"))
+    return M.constraint_violations(_records(spark, tables_dir))
 
 
 def _valid_dotted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mapped = M.map_dotted_records(_t(spark, tables_dir, "dotted_records"))
+    mapped = M.map_dotted_records(_records(spark, tables_dir))
     return mapped.where(F.col("error").isNull()).drop("error")
 
 

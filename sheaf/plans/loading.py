@@ -121,12 +121,22 @@ def header_tree(header: Column) -> Column:
     )
 
 
+def _leaf_position(tree: Column, path: list[str]) -> Column:
+    """Position of the kept column whose path is exactly ``path``, or null."""
+    target = F.array(*[F.lit(p) for p in path])
+    return F.try_element_at(F.filter(tree, lambda t: t["segs"] == target), F.lit(-1))["position"]
+
+
 def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per landed file: what is known before its data records are read.
 
     ``file_id, arrived_at, batch_size`` (effective), ``has_header``, ``header``,
-    ``check`` (see :func:`header_check`), ``width`` (header length) and ``tree``
-    (kept columns as ``segs, position``, in header order).
+    ``check`` (see :func:`header_check`), ``width`` (header length), and the
+    layout of a record under this header: positions of the cells that give the
+    first name, last name, age and a bare address (``first_pos``, ``last_pos``,
+    ``age_pos``, ``bare_address_pos``, null when no kept column has that path),
+    and JSON templates (:func:`sheaf.functions.json.leaves_to_template`) for the
+    address subtree and for the remaining fields.
     """
     h = headers(records)
     tree = header_tree(F.col("header"))
@@ -134,7 +144,7 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
         F.filter(tree, lambda t: t["kept"]),
         lambda t: F.struct(t["path"].alias("segs"), t["position"].alias("position")),
     )
-    return (
+    base = (
         files.select("file_id", "arrived_at", effective_batch_size(F.col("batch_size")).alias("batch_size"))
         .join(h, "file_id", "left")
         .join(records.where(F.col("record_index") == 0).select("file_id", F.lit(True).alias("has_header")), "file_id", "left")
@@ -149,6 +159,19 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
             kept.alias("tree"),
         )
     )
+    leaves = F.transform(
+        F.col("tree"),
+        lambda t: F.struct(t["segs"].alias("segs"), F.lit(None).cast("string").alias("value"), t["position"].alias("pos")),
+    )
+    return base.select(
+        "*",
+        _leaf_position(F.col("tree"), ["name", "firstName"]).alias("first_pos"),
+        _leaf_position(F.col("tree"), ["name", "lastName"]).alias("last_pos"),
+        _leaf_position(F.col("tree"), ["age"]).alias("age_pos"),
+        _leaf_position(F.col("tree"), ["address"]).alias("bare_address_pos"),
+        J.leaves_to_template(J.subtree(leaves, "address")).alias("address_template"),
+        J.leaves_to_template(J.without_keys(leaves, M.PERSON_KEYS)).alias("residual_template"),
+    )
 
 
 def scanned_records(records: DataFrame, plan: DataFrame) -> DataFrame:
@@ -175,33 +198,33 @@ def scanned_records(records: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def record_leaves(tree: Column, fields: Column) -> Column:
-    """The surviving leaves of one record: each kept header column with its cell."""
-    return F.transform(
-        tree,
-        lambda t: F.struct(
-            t["segs"].alias("segs"), F.try_element_at(fields, t["position"]).alias("value"), t["position"].alias("pos")
-        ),
-    )
-
-
 def validated_records(scanned: DataFrame, plan: DataFrame) -> DataFrame:
     """Scanned records of files whose header passes, nested and mapped, with their first error.
 
-    Columns: :data:`VALIDATED_COLUMNS`. Name, age and a bare address come from the
-    nested record, so a later bare ``name`` column empties the name and a later
-    ``age.x`` column leaves no age text.
+    Columns: :data:`VALIDATED_COLUMNS`. The file's layout says which cells give the
+    name, age and a bare address after nesting, so a later bare ``name`` column
+    empties the name and a later ``age.x`` column leaves no age text. Each record
+    only fills its cells into the file's JSON templates.
     """
-    good_plan = plan.where(F.col("check.ok")).select("file_id", "tree")
-    leaves = record_leaves(F.col("tree"), F.col("fields"))
-    rows = scanned.join(good_plan, "file_id").withColumn("_leaves", leaves)
-    lv = F.col("_leaves")
-    name = M.full_name(J.leaf_value(lv, ["name", "firstName"]), J.leaf_value(lv, ["name", "lastName"]))
-    mapped = M.person_row(
-        name,
-        J.leaf_value(lv, ["age"]),
-        lv,
-        bare_address=J.leaf_value(lv, ["address"]),
+    layout = plan.where(F.col("check.ok")).select(
+        "file_id", "first_pos", "last_pos", "age_pos", "bare_address_pos", "address_template", "residual_template"
+    )
+    rows = scanned.join(layout, "file_id")
+    fields = F.col("fields")
+
+    def cell(pos: str) -> Column:
+        return F.try_element_at(fields, F.col(pos))
+
+    bare = cell("bare_address_pos")
+    address = F.when(F.col("bare_address_pos").isNotNull(), F.when(bare != "", bare)).otherwise(
+        J.fill_template(F.col("address_template"), fields)
+    )
+    mapped = M.checked_row(
+        M.full_name(cell("first_pos"), cell("last_pos")),
+        cell("age_pos"),
+        address,
+        J.fill_template(F.col("residual_template"), fields),
+        bare_address=F.when(F.col("bare_address_pos").isNotNull(), bare),
         earlier_error=F.when(F.col("malformed"), F.lit("malformed")),
     )
     return rows.select("file_id", "record_no", "line_no", *mapped).select(*VALIDATED_COLUMNS)

@@ -28,16 +28,32 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where a value must stay fixed between two uses (partition ids, ids) and
-    where a lost executor must not force recomputing a long plan.
+    Used where a value must stay fixed between two uses (positions, ids) and where
+    a lost executor must not force recomputing a long plan. One job writes the
+    table; later reads get column pruning and filter pushdown. (An RDD checkpoint
+    would compute an unpersisted plan twice.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def use_document_json_rules(spark: SparkSession) -> None:
     """Accept repeated object keys in JSON documents, as a document store does (last wins)."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrowly split input over all cores before per-row heavy work.
+
+    A small input can arrive as fewer partitions than the cluster has cores (one
+    Parquet row group is one split). Only then is it repartitioned round-robin;
+    a large, well-split input is returned as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

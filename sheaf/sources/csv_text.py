@@ -18,7 +18,8 @@ into one task. Lines are therefore cut into chunks of ``chunk_lines`` consecutiv
 line numbers. One window pass over each chunk computes, for both possible quote
 states at the chunk's start, which lines start records; a small per-chunk table
 then fixes each chunk's real starting state and record offsets from the chunks
-before it, and is joined back. Records of one line (nearly all) never move again;
+before it, and is joined back. The annotated lines are written once to the shared
+checkpoint folder, so the window pass runs once for all later branches. Records of one line (nearly all) never move again;
 only lines of multi-line records are grouped, and only when every line of the
 record is well formed, so a stray quote that opens a "cell" spanning a million
 lines is reported without collecting those lines.
@@ -29,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheaf.session import cut_lineage
+
 DEFAULT_CHUNK_LINES = 1 << 16
 
 BOM = "\ufeff"
@@ -54,15 +57,25 @@ def _quotes(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
+def has_quote(text: Column) -> Column:
+    """True when the text holds a double quote anywhere."""
+    return F.instr(text, '"') > 0
+
+
 def split_fields(record: Column) -> Column:
-    """Cells of a well-formed record text, unquoted and trimmed."""
+    """Cells of a well-formed record text, unquoted and trimmed.
+
+    A record without quotes (nearly all) is split on commas; only quoted records
+    take the regular expression path.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 2)
 
     def clean(f: Column) -> Column:
         quoted = F.replace(F.regexp_replace(f, r'^[ \t]*"|"[ \t]*$', ""), F.lit('""'), F.lit('"'))
-        return F.when(f.rlike(r'^[ \t]*"'), quoted).otherwise(F.regexp_replace(f, r"^[ \t]+|[ \t]+$", ""))
+        return F.when(f.rlike(r'^[ \t]*"'), quoted).otherwise(F.btrim(f, F.lit(" \t")))
 
-    return F.transform(raw, clean)
+    plain = F.transform(F.split(record, ",", -1), lambda f: F.btrim(f, F.lit(" \t")))
+    return F.when(has_quote(record), F.transform(raw, clean)).otherwise(plain)
 
 
 def file_starts(lines: DataFrame) -> DataFrame:
@@ -108,6 +121,8 @@ def records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFra
         annotated = annotated.withColumn(f"sb{h}", F.coalesce(F.sum(s.cast("int")).over(before), F.lit(0)))
         annotated = annotated.withColumn(f"last{h}", F.max(F.when(s, F.col("line_no"))).over(upto))
 
+    # The window pass is the costly part; every later branch reads its result.
+    annotated = cut_lineage(annotated, "csv-lines")
     chunks = annotated.groupBy("file_id", "chunk").agg(
         F.sum("q").alias("Q"),
         F.sum(F.col("start0").cast("int")).alias("S0"),
@@ -145,7 +160,7 @@ def records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFra
         F.col("starts_earlier").cast("bigint").alias("record_index"),
         "line_no",
         F.col("text").alias("record"),
-        F.col("text").rlike(LINE_WHOLE).alias("quote_ok"),
+        (~has_quote(F.col("text")) | F.col("text").rlike(LINE_WHOLE)).alias("quote_ok"),
     )
 
     parts = placed.where((F.col("is_start") & (F.col("par_after") == 1)) | (F.col("par_before") == 1))
