@@ -288,6 +288,36 @@ def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Colum
     )
 
 
+def assess(
+    files: DataFrame, lines: DataFrame, chunk_lines: int = csv_text.DEFAULT_CHUNK_LINES
+) -> tuple[DataFrame, DataFrame]:
+    """Read, check and map the files without storing anything: ``(validated, outcomes)``.
+
+    ``validated`` holds :data:`VALIDATED_COLUMNS`; ``outcomes`` one row per file
+    (see :func:`load_outcomes`) with ``stored_before``. Each is a written table.
+    """
+    records = cut_lineage(file_records(files, lines, chunk_lines))
+    plan = cut_lineage(file_plan(files, records))
+    validated = cut_lineage(validated_records(scanned_records(records, plan), plan))
+    outcomes = cut_lineage(with_id_offsets(load_outcomes(plan, validated)))
+    return validated, outcomes
+
+
+def error_profile(outcomes: DataFrame) -> DataFrame:
+    """Loads per outcome (``error``, null for clean loads) with the rows they read, stored and lost.
+
+    ``rows_not_committed`` counts good records read before a load's first bad one
+    that were not stored because their insert batch never committed.
+    """
+    lost = F.when(F.col("first_bad").isNotNull(), F.col("first_bad") - 1 - F.col("stored")).otherwise(F.lit(0))
+    return outcomes.groupBy("error").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.sum("records").cast("bigint").alias("records_read"),
+        F.sum("stored").cast("bigint").alias("rows_stored"),
+        F.sum(lost).cast("bigint").alias("rows_not_committed"),
+    )
+
+
 def load(
     files: DataFrame,
     lines: DataFrame,
@@ -306,10 +336,7 @@ def load(
     stored, first_bad, error, stored_before``) and the stored rows (``file_id,
     record_no, line_no, id, name, age, address, additional_info``) read back.
     """
-    records = cut_lineage(file_records(files, lines, chunk_lines))
-    plan = cut_lineage(file_plan(files, records))
-    validated = cut_lineage(validated_records(scanned_records(records, plan), plan))
-    outcomes = cut_lineage(with_id_offsets(load_outcomes(plan, validated)))
+    validated, outcomes = assess(files, lines, chunk_lines)
     first_id = table.max_id(excluding_load=load_id) + 1
     rows = stored_rows(validated, outcomes, first_id)
     table.append(

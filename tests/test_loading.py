@@ -131,3 +131,16 @@ def test_ingest_one_file(spark, case):
     assert row.inserted == (o["stored"] if o["error"] is None else None)
     missing = jobs.ingest_csv(spark, folder, -12345).first()
     assert (missing.error, missing.stored, missing.inserted) == ("file_not_found", 0, None)
+
+
+def test_load_error_profile(spark, case):
+    folder, (outcomes, _, _), _ = case
+    want = {}
+    for o in outcomes.values():
+        lost = o["first_bad"] - 1 - o["stored"] if o["first_bad"] is not None else 0
+        w = want.setdefault(o["error"], [0, 0, 0, 0])
+        for i, v in enumerate((1, o["records"], o["stored"], lost)):
+            w[i] += v
+    got = {r.error: [r.loads, r.records_read, r.rows_stored, r.rows_not_committed]
+           for r in jobs.load_error_profile(spark, folder).collect()}
+    assert got == want
