@@ -349,7 +349,7 @@ def upload_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_load = R.band_count_rows(result.rows.select("file_id", "age"), "file_id")
     after = R.running_band_counts(result.outcomes, per_load, before)
     ok = after.where(F.col("error").isNull())
-    return R.band_shares_per_key(ok, "file_id").select(
+    return R.band_shares(ok).select(
         "file_id", F.col("stored").alias("inserted"), "age_group", "pct"
     )
 
