@@ -47,44 +47,73 @@ def json_string(s: Column) -> Column:
     return F.substring(j, F.lit(6), F.length(j) - F.lit(6))
 
 
+# The stored JSON document form: ", " between members and ": " after each key, keys
+# of every object ordered by their length in bytes, then by their bytes.
+MEMBER_SEP = ", "
+KEY_SEP = ": "
+
+
+def _document_order(leaves: Column, payload: str) -> Column:
+    """Leaves (``segs`` and ``payload``) sorted so that every object's keys come in document order."""
+    keyed = F.transform(
+        leaves,
+        lambda e: F.struct(
+            F.transform(e["segs"], lambda s: F.struct(F.octet_length(s).alias("n"), s.alias("s"))).alias("k"),
+            e["segs"].alias("segs"),
+            e[payload].alias(payload),
+        ),
+    )
+    return F.transform(F.sort_array(keyed), lambda e: F.struct(e["segs"].alias("segs"), e[payload].alias(payload)))
+
+
+def _joint(prev: Column, segs: Column, first: str) -> Column:
+    """Text between the previous leaf's value and this leaf's value.
+
+    It closes the objects the previous leaf opened beyond the common prefix, opens
+    this leaf's own, and writes its key. ``first`` starts the text of the first leaf.
+    """
+    m = F.least(F.size(prev), F.size(segs)) - 1
+    common = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
+        F.lit(0),
+        lambda a, k: F.when(
+            (k <= m) & (a == k - 1) & (F.try_element_at(prev, k) == F.try_element_at(segs, k)), k
+        ).otherwise(a),
+    )
+    close = F.when(F.size(prev) == 0, F.lit(first)).otherwise(
+        F.concat(F.repeat(F.lit("}"), F.size(prev) - 1 - common), F.lit(MEMBER_SEP))
+    )
+    opens = F.array_join(
+        F.transform(
+            F.slice(segs, common + 1, F.size(segs) - 1 - common),
+            lambda s: F.concat(json_string(s), F.lit(KEY_SEP + "{")),
+        ),
+        "",
+    )
+    return F.concat(close, opens, json_string(F.try_element_at(segs, F.lit(-1))), F.lit(KEY_SEP))
+
+
+def _closing(prev: Column) -> Column:
+    return F.concat(F.repeat(F.lit("}"), F.greatest(F.size(prev) - 1, F.lit(0))), F.lit("}"))
+
+
 def leaves_to_json(leaves: Column) -> Column:
     """Write a prefix-free array of leaves as one JSON object text ('{}' when empty).
 
-    Leaves are sorted by path, so siblings are adjacent; each leaf closes the objects
-    that the previous leaf opened beyond their common prefix and opens its own.
+    The text is in the stored document form (:data:`MEMBER_SEP`, :data:`KEY_SEP`,
+    keys by length, then bytes), so equal objects give equal text. Sorted leaves
+    put siblings side by side; each leaf closes what the previous one opened
+    beyond their common prefix and opens its own objects.
     """
-    ordered = F.sort_array(
-        F.transform(leaves, lambda e: F.struct(e["segs"].alias("segs"), e["value"].alias("value")))
-    )
+    ordered = _document_order(leaves, "value")
     start = F.struct(F.lit("").alias("out"), F.array().cast("array<string>").alias("prev"))
 
     def step(acc: Column, e: Column) -> Column:
-        prev, segs = acc["prev"], e["segs"]
-        m = F.least(F.size(prev), F.size(segs)) - 1
-        common = F.aggregate(
-            F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
-            F.lit(0),
-            lambda a, k: F.when(
-                (k <= m) & (a == k - 1) & (F.try_element_at(prev, k) == F.try_element_at(segs, k)), k
-            ).otherwise(a),
-        )
-        close = F.when(F.size(prev) == 0, F.lit("")).otherwise(
-            F.concat(F.repeat(F.lit("}"), F.size(prev) - 1 - common), F.lit(","))
-        )
-        opens = F.array_join(
-            F.transform(
-                F.slice(segs, common + 1, F.size(segs) - 1 - common),
-                lambda s: F.concat(json_string(s), F.lit(":{")),
-            ),
-            "",
-        )
-        leaf = F.concat(json_string(F.try_element_at(segs, F.lit(-1))), F.lit(":"), json_string(e["value"]))
-        return F.struct(F.concat(acc["out"], close, opens, leaf).alias("out"), segs.alias("prev"))
+        text = F.concat(_joint(acc["prev"], e["segs"], ""), json_string(e["value"]))
+        return F.struct(F.concat(acc["out"], text).alias("out"), e["segs"].alias("prev"))
 
     def finish(acc: Column) -> Column:
-        return F.concat(
-            F.lit("{"), acc["out"], F.repeat(F.lit("}"), F.greatest(F.size(acc["prev"]) - 1, F.lit(0))), F.lit("}")
-        )
+        return F.concat(F.lit("{"), acc["out"], _closing(acc["prev"]))
 
     return F.aggregate(ordered, start, step, finish)
 
@@ -153,42 +182,22 @@ def leaves_to_template(leaves: Column) -> Column:
 
     Returns ``struct<pieces array<struct<text, pos>>, tail>``: the object text is
     each piece's ``text`` followed by the JSON string of cell ``pos``, then
-    ``tail``. Null when there are no leaves. Built once per header, so records only
-    fill in their values (:func:`fill_template`).
+    ``tail``, in the same document form as :func:`leaves_to_json`. Null when there
+    are no leaves. Built once per header, so records only fill in their values
+    (:func:`fill_template`).
     """
-    ordered = F.sort_array(F.transform(leaves, lambda e: F.struct(e["segs"].alias("segs"), e["pos"].alias("pos"))))
+    ordered = _document_order(leaves, "pos")
     start = F.struct(
         F.array().cast("array<struct<text:string,pos:int>>").alias("out"),
         F.array().cast("array<string>").alias("prev"),
     )
 
     def step(acc: Column, e: Column) -> Column:
-        prev, segs = acc["prev"], e["segs"]
-        m = F.least(F.size(prev), F.size(segs)) - 1
-        common = F.aggregate(
-            F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
-            F.lit(0),
-            lambda a, k: F.when(
-                (k <= m) & (a == k - 1) & (F.try_element_at(prev, k) == F.try_element_at(segs, k)), k
-            ).otherwise(a),
-        )
-        close = F.when(F.size(prev) == 0, F.lit("{")).otherwise(
-            F.concat(F.repeat(F.lit("}"), F.size(prev) - 1 - common), F.lit(","))
-        )
-        opens = F.array_join(
-            F.transform(
-                F.slice(segs, common + 1, F.size(segs) - 1 - common),
-                lambda s: F.concat(json_string(s), F.lit(":{")),
-            ),
-            "",
-        )
-        text = F.concat(close, opens, json_string(F.try_element_at(segs, F.lit(-1))), F.lit(":"))
-        piece = F.struct(text.alias("text"), e["pos"].cast("int").alias("pos"))
-        return F.struct(F.concat(acc["out"], F.array(piece)).alias("out"), segs.alias("prev"))
+        piece = F.struct(_joint(acc["prev"], e["segs"], "{").alias("text"), e["pos"].cast("int").alias("pos"))
+        return F.struct(F.concat(acc["out"], F.array(piece)).alias("out"), e["segs"].alias("prev"))
 
     def finish(acc: Column) -> Column:
-        tail = F.concat(F.repeat(F.lit("}"), F.greatest(F.size(acc["prev"]) - 1, F.lit(0))), F.lit("}"))
-        return F.struct(acc["out"].alias("pieces"), tail.alias("tail"))
+        return F.struct(acc["out"].alias("pieces"), _closing(acc["prev"]).alias("tail"))
 
     return F.when(F.size(leaves) > 0, F.aggregate(ordered, start, step, finish))
 

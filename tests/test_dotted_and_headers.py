@@ -19,6 +19,20 @@ def _canon(v):
     return json.dumps(_j(v), sort_keys=True)
 
 
+def _doc(v):
+    """JSON text in the stored document form: keys by byte length, then bytes; ', ' and ': '."""
+    if v is None:
+        return None
+
+    def order(o):
+        if isinstance(o, dict):
+            keys = sorted(o, key=lambda k: (len(k.encode()), k.encode()))
+            return {k: order(o[k]) for k in keys}
+        return o
+
+    return json.dumps(order(json.loads(v)), ensure_ascii=False)
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
@@ -80,17 +94,20 @@ def _valid(dotted):
 
 
 def test_table_append_doubles(spark, folder, dotted):
+    # Stored and new rows share one JSON text form, so equal people group together.
     store = pd.read_parquet(f"{folder}/user_store.parquet").to_dict("records")
     want = Counter()
     for u in store:
-        want[(u["name"], int(u["age"]), _canon(u["address"]), _canon(u["additional_info"]))] += 1
+        want[(u["name"], int(u["age"]), u["address"], u["additional_info"])] += 1
     for v in _valid(dotted).values():
         m = v["mapped"]
-        want[(m[0], m[1], _canon(m[2]), _canon(m[3]))] += 2
+        want[(m[0], m[1], _doc(m[2]), _doc(m[3]))] += 2
     got = Counter()
     for r in jobs.table_append(spark, folder).collect():
-        got[(r.name, r.age, _canon(r.address), _canon(r.additional_info))] += r.copies
+        got[(r.name, r.age, r.address, r.additional_info)] += r.copies
     assert got == want
+    assert all(n == 1 for n in Counter((r.name, r.age, r.address, r.additional_info)
+                                       for r in jobs.table_append(spark, folder).collect()).values())
 
 
 def test_load_dotted_records(spark, folder, dotted):

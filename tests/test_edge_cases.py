@@ -227,3 +227,26 @@ def test_same_rows_loaded_twice_are_stored_twice(spark, folder):
 def test_effective_batch_size(spark, folder, text, expected):
     write_tables(folder, files=[(1, text, [])])
     assert jobs.effective_batch_size(spark, folder).first().batch_size == expected
+
+
+@pytest.mark.parametrize(
+    "cells,text",
+    [
+        ([("zip", "1"), ("city", "X"), ("line1", "a")], '{"zip": "1", "city": "X", "line1": "a"}'),
+        ([("b.x", "1"), ("aa", "2"), ("c", "3")], '{"b": {"x": "1"}, "c": "3", "aa": "2"}'),
+        ([("é", "1"), ("f", "2"), ("ab", "3")], '{"f": "2", "ab": "3", "é": "1"}'),
+        ([("a.b.c", "1"), ("a.b.d", "2"), ("a.e", "3")], '{"a": {"b": {"c": "1", "d": "2"}, "e": "3"}}'),
+        ([("a.bb.c", "1"), ("a.e", "3")], '{"a": {"e": "3", "bb": {"c": "1"}}}'),
+    ],
+)
+def test_json_is_written_in_stored_document_form(spark, folder, cells, text):
+    write_tables(folder, records=[(1, cells)])
+    assert jobs.nest_dotted(spark, folder).first().nested == text
+
+
+def test_csv_rows_use_the_stored_document_form(spark, folder):
+    header = "name.firstName,name.lastName,age,address.state,address.city,meta.x.y,zz"
+    write_tables(folder, files=[(1, None, [header, "A,B,30,IL,Ely,v,w"])])
+    row = jobs.loaded_user_rows(spark, folder).first()
+    assert row.address == '{"city": "Ely", "state": "IL"}'
+    assert row.additional_info == '{"zz": "w", "meta": {"x": {"y": "v"}}}'
