@@ -20,11 +20,32 @@ def _ranges(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
-def running_sums_before(df: DataFrame, order: list[str], values: list[str], ranges: int | None = None) -> DataFrame:
+# Up to this many rows, a running sum is one ordered window in one task: bounded
+# work, and it saves the range partitioning's sampling job and written table.
+SINGLE_TASK_ROWS = 100_000
+
+
+def running_sums_before(
+    df: DataFrame,
+    order: list[str],
+    values: list[str],
+    ranges: int | None = None,
+    known_rows: int | None = None,
+) -> DataFrame:
     """Add ``<v>_before`` for each value column: its sum over all rows earlier in ``order``.
 
-    ``order`` must be a total order (unique keys). Null values count as 0.
+    ``order`` must be a total order (unique keys). Null values count as 0. When the
+    caller knows the row count (``known_rows``) and it is at most
+    :data:`SINGLE_TASK_ROWS`, one ordered window computes the sums; otherwise the
+    rows are range-partitioned as described in the module docstring.
     """
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        out = df
+        for v in values:
+            total = F.coalesce(F.sum(F.coalesce(F.col(v), F.lit(0))).over(earlier), F.lit(0))
+            out = out.withColumn(f"{v}_before", total.cast("bigint"))
+        return out
     spark = df.sparkSession
     n = ranges or _ranges(spark)
     tagged = cut_lineage(

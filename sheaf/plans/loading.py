@@ -259,9 +259,9 @@ def load_outcomes(plan: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
-def with_id_offsets(outcomes: DataFrame) -> DataFrame:
+def with_id_offsets(outcomes: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Add ``stored_before``: rows stored by all loads earlier in (arrived_at, file_id) order."""
-    return running_sums_before(outcomes, ["arrived_at", "file_id"], ["stored"])
+    return running_sums_before(outcomes, ["arrived_at", "file_id"], ["stored"], known_rows=known_rows)
 
 
 def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Column) -> DataFrame:
@@ -299,8 +299,8 @@ def assess(
     records = cut_lineage(file_records(files, lines, chunk_lines))
     plan = cut_lineage(file_plan(files, records))
     validated = cut_lineage(validated_records(scanned_records(records, plan), plan))
-    outcomes = cut_lineage(with_id_offsets(load_outcomes(plan, validated)))
-    return validated, outcomes
+    outcomes = cut_lineage(load_outcomes(plan, validated))
+    return validated, with_id_offsets(outcomes, known_rows=outcomes.count())
 
 
 def error_profile(outcomes: DataFrame) -> DataFrame:
