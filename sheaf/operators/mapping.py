@@ -128,22 +128,90 @@ def checked_row(
     ]
 
 
+def record_shape(cells: Column) -> Column:
+    """A record's shape: each cell's path and whether its value is null.
+
+    Records of one shape nest the same way, so their layout is worked out once.
+    """
+    return F.transform(cells, lambda c: F.struct(c["path"].alias("path"), c["value"].isNull().alias("skip")))
+
+
+def _last_position(shape: Column, path: str) -> Column:
+    """1-based position of the last cell whose path is exactly ``path``, or null."""
+    hits = F.filter(F.transform(shape, lambda c, i: F.when(c["path"] == path, i + 1)), lambda x: x.isNotNull())
+    return F.try_element_at(hits, F.lit(-1)).cast("int")
+
+
+def shape_layouts(records: DataFrame) -> DataFrame:
+    """One row per distinct record shape with its layout.
+
+    ``shape``; ``first_pos``, ``last_pos``, ``age_pos`` (cells giving the name parts
+    and the age text); JSON templates (:func:`sheaf.functions.json.leaves_to_template`)
+    of the whole nested record, of its address subtree and of its other fields.
+    The table has one row per shape, not per record.
+    """
+    shapes = records.select(record_shape(F.col("cells")).alias("shape")).distinct()
+    entries = F.transform(
+        F.col("shape"),
+        lambda c, i: F.struct(
+            J.path_segments(c["path"]).alias("segs"),
+            F.lit(None).cast("string").alias("value"),
+            (i + 1).cast("int").alias("pos"),
+            c["skip"].alias("skip"),
+        ),
+    )
+    usable = F.filter(entries, lambda e: (F.size(e["segs"]) > 0) & ~e["skip"])
+    kept = J.surviving_leaves(usable)
+    return shapes.select(
+        "shape",
+        _last_position(F.col("shape"), "name.firstName").alias("first_pos"),
+        _last_position(F.col("shape"), "name.lastName").alias("last_pos"),
+        _last_position(F.col("shape"), "age").alias("age_pos"),
+        J.leaves_to_template(kept).alias("nested_template"),
+        J.leaves_to_template(J.subtree(kept, "address")).alias("address_template"),
+        J.leaves_to_template(J.without_keys(kept, PERSON_KEYS)).alias("residual_template"),
+    )
+
+
+def with_layout(records: DataFrame) -> DataFrame:
+    """Records with their shape's layout and ``_values`` (the cell values in order).
+
+    The layout table is joined by shape; adaptive execution broadcasts it when its
+    measured size is small.
+    """
+    layouts = shape_layouts(records)
+    return (
+        records.withColumn("shape", record_shape(F.col("cells")))
+        .join(layouts, "shape")
+        .withColumn("_values", F.col("cells.value"))
+    )
+
+
+def _cell(pos: str) -> Column:
+    return F.try_element_at(F.col("_values"), F.col(pos))
+
+
 def map_dotted_records(records: DataFrame) -> DataFrame:
     """Map pre-split records (``record_id``, ``cells``) to users rows with their first error.
 
     Output: ``record_id, name, age, address, additional_info, error``. Name and age
     come from the last cell of their exact path; address and additional_info from
-    the nested record.
+    the nested record, filled into the templates of the record's shape.
     """
-    leaves = J.surviving_leaves(cell_leaves(F.col("cells")))
-    name = full_name(last_cell_value(F.col("cells"), "name.firstName"), last_cell_value(F.col("cells"), "name.lastName"))
-    age_text = last_cell_value(F.col("cells"), "age")
-    return records.withColumn("__leaves", leaves).select("record_id", *person_row(name, age_text, F.col("__leaves")))
+    v = F.col("_values")
+    mapped = checked_row(
+        full_name(_cell("first_pos"), _cell("last_pos")),
+        _cell("age_pos"),
+        J.fill_template(F.col("address_template"), v),
+        J.fill_template(F.col("residual_template"), v),
+    )
+    return with_layout(records).select("record_id", *mapped)
 
 
 def nest_dotted(records: DataFrame) -> DataFrame:
-    """``record_id``, ``nested``: each record's cells as one nested JSON object."""
-    return records.select("record_id", J.leaves_to_json(J.surviving_leaves(cell_leaves(F.col("cells")))).alias("nested"))
+    """``record_id``, ``nested``: each record's cells as one nested JSON object ('{}' when none)."""
+    nested = F.coalesce(J.fill_template(F.col("nested_template"), F.col("_values")), F.lit("{}"))
+    return with_layout(records).select("record_id", nested.alias("nested"))
 
 
 def full_names(records: DataFrame) -> DataFrame:
@@ -160,14 +228,14 @@ def lenient_ages(records: DataFrame) -> DataFrame:
 
 def extract_subtree(records: DataFrame) -> DataFrame:
     """``record_id``, ``address``: the address subtree as JSON, null when the record has none."""
-    leaves = J.surviving_leaves(cell_leaves(F.col("cells")))
-    return records.select("record_id", address_json(leaves).alias("address"))
+    address = J.fill_template(F.col("address_template"), F.col("_values"))
+    return with_layout(records).select("record_id", address.alias("address"))
 
 
 def pack_residual(records: DataFrame) -> DataFrame:
     """``record_id``, ``additional_info``: every other top-level field as JSON, or null."""
-    leaves = J.surviving_leaves(cell_leaves(F.col("cells")))
-    return records.select("record_id", residual_json(leaves).alias("additional_info"))
+    rest = J.fill_template(F.col("residual_template"), F.col("_values"))
+    return with_layout(records).select("record_id", rest.alias("additional_info"))
 
 
 def empty_names(records: DataFrame) -> DataFrame:
