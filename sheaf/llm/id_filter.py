@@ -1,9 +1,9 @@
 """A filter of bounded size that lets a scan skip most rows a later join would drop.
 
-The ids to keep set bits in a fixed number of long words, at most 1 MB in all, which are
-broadcast. A row whose bit is unset has no partner and is left out before the shuffle; a
-set bit may be chance, so the join itself still decides. With very many ids more bits are
-set and the filter saves less, but results stay the same.
+The ids to keep set bits in a fixed number of long words, 1 MB in all. A row whose bit is
+unset has no partner and needs no shuffle; a set bit may be chance, so the join itself
+still decides. With very many ids more bits are set and the filter saves less, but results
+stay the same.
 """
 
 from __future__ import annotations
@@ -20,21 +20,15 @@ def _place(id_: Column) -> tuple[Column, Column]:
 
 
 def filter_bits(ids: DataFrame, column: str) -> DataFrame:
-    """One row with ``bits``: an array of LONGS longs with the bits of all ids set."""
+    """One row: an array of LONGS longs with the bits of all ids set."""
     at, bit = _place(F.col(column))
     words = ids.select(at.alias("at"), bit.alias("bit")).select("at", F.expr("shiftleft(1L, bit)").alias("word"))
-    held = words.groupBy("at").agg(F.bit_or("word").alias("word"))
-    every = ids.sparkSession.range(LONGS).select(F.col("id").cast("int").alias("at"))
-    filled = every.join(held, "at", "left").select(F.struct("at", F.coalesce("word", F.lit(0).cast("long")).alias("word")).alias("place"))
-    return filled.agg(F.sort_array(F.collect_list("place")).alias("places")).select(F.col("places.word").alias("bits"))
+    every = ids.sparkSession.range(LONGS).select(F.col("id").cast("int").alias("at"), F.lit(0).cast("long").alias("word"))
+    held = words.unionByName(every).groupBy("at").agg(F.bit_or("word").alias("word"))
+    return held.agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("places")).select("places.word")
 
 
-def maybe_in(rows: DataFrame, column: str, ids: DataFrame, id_column: str) -> DataFrame:
-    """``rows`` without those whose ``column`` certainly isn't among ``ids``. Null never is."""
-    at, bit = _place(F.col(column))
-    held = F.element_at("_bits", at + 1)
-    return (
-        rows.crossJoin(F.broadcast(filter_bits(ids, id_column).withColumnRenamed("bits", "_bits")))  # one row
-        .filter(F.col(column).isNotNull() & (F.getbit(held, bit) == 1))
-        .drop("_bits")
-    )
+def maybe_among(id_: Column, ids: DataFrame, column: str) -> Column:
+    """False if ``id_`` certainly isn't among the values of ``column`` in ``ids``. A null never is."""
+    at, bit = _place(id_)
+    return id_.isNotNull() & (F.getbit(F.element_at(filter_bits(ids, column).scalar(), at + 1), bit) == 1)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.llm.components import connected_components
-from sheaf.llm.id_filter import maybe_in
+from sheaf.llm.id_filter import maybe_among
 from sheaf.llm.shingles import lower_words, mix, word_shingles
 from sheaf.session import cut_lineage
 from sheaf.sources.tables import read_table
@@ -121,7 +121,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFram
             yield batch.loc[keep, ["a", "b"]]
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    texts = maybe_in(docs.select("doc_id", "text"), "doc_id", ids, "id")
+    texts = docs.select("doc_id", "text").filter(maybe_among(docs["doc_id"], ids, "id"))
     return (
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")

@@ -1,4 +1,4 @@
-"""Word shingles of texts as sets of 64-bit fingerprints."""
+"""Fingerprints of substrings, and word shingles of texts as sets of them."""
 
 from __future__ import annotations
 
@@ -33,6 +33,22 @@ def powers(n: int) -> np.ndarray:
     return _powers
 
 
+class Fingerprints:
+    """64-bit fingerprints of any substrings of some bytes.
+
+    A fingerprint is a polynomial over the substring's bytes, read off as a difference of
+    running sums, so its cost doesn't depend on the substring's length.
+    """
+
+    def __init__(self, data: bytes):
+        up, self.down = powers(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, "uint64")
+        np.cumsum(BYTE_VALUES[np.frombuffer(data, "uint8")] * up[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self.sums[stops] - self.sums[starts]) * self.down[starts])
+
+
 def lower_words(text: str | None) -> list[bytes]:
     """Words of the text with A-Z lower-cased."""
     return utf8(text).lower().split()
@@ -41,8 +57,7 @@ def lower_words(text: str | None) -> list[bytes]:
 def word_shingles(words: list[bytes], size: int) -> np.ndarray:
     """Sorted distinct fingerprints of all runs of ``size`` words.
 
-    Fewer words form one run; no words form none. A fingerprint is a polynomial over the
-    run's bytes, read off as a difference of running sums.
+    Fewer words form one run; no words form none.
     """
     size = min(size, len(words))
     if not size:
@@ -50,12 +65,8 @@ def word_shingles(words: list[bytes], size: int) -> np.ndarray:
     found = []
     for at in range(0, len(words) - size + 1, BLOCK_WORDS):
         block = words[at : at + BLOCK_WORDS + size - 1]
-        data = np.frombuffer(b" ".join(block), "uint8")
-        up, down = powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, "uint64")
-        np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
         lengths = np.fromiter(map(len, block), "int64", len(block))
         ends = np.cumsum(lengths + 1) - 1
-        first = (ends - lengths)[: len(block) - size + 1]
-        found.append((sums[ends[size - 1 :]] - sums[first]) * down[first])
-    return np.unique(mix(np.concatenate(found)))
+        starts = (ends - lengths)[: len(block) - size + 1]
+        found.append(Fingerprints(b" ".join(block)).of(starts, ends[size - 1 :]))
+    return np.unique(np.concatenate(found))
