@@ -100,14 +100,14 @@ def anchor_cells(texts: DataFrame, length: int) -> DataFrame:
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, rows = [], []
-            for i, text in enumerate(batch["text"]):
-                for columns in first_cells(utf8(text), length):
-                    found.append(columns)
-                    rows.append(np.full(len(columns[0]), i))
+            found = [
+                [np.full(len(columns[0]), row), *columns]
+                for row, text in enumerate(batch["text"])
+                for columns in first_cells(utf8(text), length)
+            ]
             if found:
-                columns = dict(zip(CELL, map(np.concatenate, zip(*found))))
-                yield batch[TEXT].iloc[np.concatenate(rows)].assign(**columns, weight=1)
+                row, *columns = map(np.concatenate, zip(*found))
+                yield batch[TEXT].iloc[row].assign(**dict(zip(CELL, columns)), weight=1)
 
     return texts.mapInPandas(cells, CELLS)
 
@@ -117,10 +117,13 @@ def smaller_cells(texts: DataFrame, cells: DataFrame, width: int, length: int) -
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i, row in enumerate(batch.itertuples(index=False)):
-                source, columns = split_cells(utf8(row.text), row.anchor, row.first, row.last, width, length)
-                out = batch[TEXT].iloc[np.full(len(source), i)]
-                yield out.assign(**dict(zip(CELL, columns)), weight=row.weight[source])
+            found = []
+            for row, cell in enumerate(batch.itertuples(index=False)):
+                source, columns = split_cells(utf8(cell.text), cell.anchor, cell.first, cell.last, width, length)
+                found.append([np.full(len(source), row), *columns, cell.weight[source]])
+            if found:
+                row, *columns, weight = map(np.concatenate, zip(*found))
+                yield batch[TEXT].iloc[row].assign(**dict(zip(CELL, columns)), weight=weight)
 
     of_text = cells.groupBy(TEXT).agg(F.collect_list(F.struct("anchor", "first", "last", "weight")).alias("cell"))
     return (
