@@ -10,46 +10,26 @@ with a window partitioned by the range tag.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.session import cut_lineage
 
 
-def _ranges(spark) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-
-
-# Up to this many rows, a running sum is one ordered window in one task: bounded
-# work, and it saves the range partitioning's sampling job and written table.
-SINGLE_TASK_ROWS = 100_000
+RANGE_ROWS = 1_000_000  # rows that one task orders; the number of ranges follows the number of rows
 
 
 def running_sums_before(
-    df: DataFrame,
-    order: list[str],
-    values: list[str],
-    ranges: int | None = None,
-    known_rows: int | None = None,
+    df: DataFrame, order: list[str], values: list[str], range_rows: int = RANGE_ROWS
 ) -> DataFrame:
     """Add ``<v>_before`` for each value column: its sum over all rows earlier in ``order``.
 
-    ``order`` must be a total order (unique keys). Null values count as 0. When the
-    caller knows the row count (``known_rows``) and it is at most
-    :data:`SINGLE_TASK_ROWS`, one ordered window computes the sums; otherwise the
-    rows are range-partitioned as described in the module docstring.
+    ``order`` must be a total order (unique keys). Null values count as 0. The rows are
+    counted first, so ``df`` is best a written table with few columns.
     """
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        out = df
-        for v in values:
-            total = F.coalesce(F.sum(F.coalesce(F.col(v), F.lit(0))).over(earlier), F.lit(0))
-            out = out.withColumn(f"{v}_before", total.cast("bigint"))
-        return out
-    spark = df.sparkSession
-    n = ranges or _ranges(spark)
+    ranges = max(1, -(-df.count() // range_rows))
     tagged = cut_lineage(
-        df.repartitionByRange(n, *[F.col(c) for c in order]).withColumn("_range", F.spark_partition_id())
+        df.repartitionByRange(ranges, *[F.col(c) for c in order]).withColumn("_range", F.spark_partition_id())
     )
     totals = tagged.groupBy("_range").agg(*[F.sum(F.coalesce(F.col(v), F.lit(0))).alias(v) for v in values])
     across = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,6 +50,3 @@ def dense_positions(df: DataFrame, order: list[str], name: str = "position") ->
     out = running_sums_before(df.withColumn(one, F.lit(1)), order, [one])
     return out.withColumn(name, (F.col(f"{one}_before") + 1).cast("bigint")).drop(one, f"{one}_before")
 
-
-def as_column(value: int | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)

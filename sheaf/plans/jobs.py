@@ -21,7 +21,7 @@ from sheaf.operators import mapping as M
 from sheaf.operators import report as R
 from sheaf.operators.running import dense_positions
 from sheaf.plans import loading as LD
-from sheaf.session import cut_lineage, spread, use_document_json_rules, work_path
+from sheaf.session import cut_lineage, use_document_json_rules, work_path
 from sheaf.sources import sinks
 from sheaf.sources.tables import read_table
 from sheaf.sources.users_table import USER_COLUMNS, UsersTable
@@ -32,8 +32,7 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
-    """The dotted records, spread over all cores: mapping them is per-record work."""
-    return spread(read_table(spark, d, "dotted_records"))
+    return read_table(spark, d, "dotted_records")
 
 
 # ---------------------------------------------------------------- the stored table
@@ -170,17 +169,23 @@ def _valid_dotted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mapped.where(F.col("error").isNull()).drop("error")
 
 
+def _new_ids(keys: DataFrame, table: UsersTable) -> DataFrame:
+    """``record_id, id``: ids after the table's highest id, in record_id order."""
+    placed = dense_positions(keys, ["record_id"], "position")
+    return placed.select("record_id", (F.lit(table.max_id()) + F.col("position")).cast("bigint").alias("id"))
+
+
 def _numbered_dotted_rows(spark: SparkSession, tables_dir: str, table: UsersTable) -> DataFrame:
-    """Valid dotted records with ids after the table's highest id, in record_id order."""
-    first = table.max_id()
-    numbered = dense_positions(_valid_dotted_rows(spark, tables_dir), ["record_id"], "position")
-    return numbered.withColumn("id", (F.lit(first) + F.col("position")).cast("bigint")).drop("position")
+    """Valid dotted records with their new ids. Only the keys are ordered."""
+    rows = cut_lineage(_valid_dotted_rows(spark, tables_dir), "mapped")
+    return rows.join(_new_ids(rows.select("record_id"), table), "record_id")
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids the valid dotted records get, continuing after the highest stored id."""
     table = UsersTable(spark, work_path(spark, "users"), earlier=_t(spark, tables_dir, "user_store")).create()
-    return _numbered_dotted_rows(spark, tables_dir, table).select("record_id", "id")
+    keys = cut_lineage(_valid_dotted_rows(spark, tables_dir).select("record_id"), "keys")
+    return _new_ids(keys, table)
 
 
 def load_dotted_records(spark: SparkSession, tables_dir: str) -> DataFrame:

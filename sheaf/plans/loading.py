@@ -259,9 +259,9 @@ def load_outcomes(plan: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
-def with_id_offsets(outcomes: DataFrame, known_rows: int | None = None) -> DataFrame:
+def with_id_offsets(outcomes: DataFrame) -> DataFrame:
     """Add ``stored_before``: rows stored by all loads earlier in (arrived_at, file_id) order."""
-    return running_sums_before(outcomes, ["arrived_at", "file_id"], ["stored"], known_rows=known_rows)
+    return running_sums_before(outcomes, ["arrived_at", "file_id"], ["stored"])
 
 
 def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Column) -> DataFrame:
@@ -300,7 +300,7 @@ def assess(
     plan = cut_lineage(file_plan(files, records))
     validated = cut_lineage(validated_records(scanned_records(records, plan), plan))
     outcomes = cut_lineage(load_outcomes(plan, validated))
-    return validated, with_id_offsets(outcomes, known_rows=outcomes.count())
+    return validated, with_id_offsets(outcomes)
 
 
 def error_profile(outcomes: DataFrame) -> DataFrame:

@@ -44,16 +44,3 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
 def use_document_json_rules(spark: SparkSession) -> None:
     """Accept repeated object keys in JSON documents, as a document store does (last wins)."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrowly split input over all cores before per-row heavy work.
-
-    A small input can arrive as fewer partitions than the cluster has cores (one
-    Parquet row group is one split). Only then is it repartitioned round-robin;
-    a large, well-split input is returned as it is, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

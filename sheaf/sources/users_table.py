@@ -2,7 +2,7 @@
 
 Rows: ``id bigint`` (unique), ``name string``, ``age int``, ``address string`` and
 ``additional_info string`` (JSON object text, nullable). Each load writes its own
-``load_id=...`` partition with dynamic partition overwrite, so writing the same load
+``load_id=...`` partition folder, so writing the same load
 again (a retried job, a replayed stream batch) replaces its rows instead of
 doubling them, and loads never rewrite each other's files. Rows loaded from CSV
 files also keep where they came from (``source_file_id``, ``source_record_no``,
@@ -93,19 +93,15 @@ class UsersTable:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Write ``rows`` (the five columns with ids set, optionally the source columns) as load ``load_id``.
 
-        Writing a load id again replaces that load's rows.
+        Writing a load id again replaces that load's rows, also by none. ``load_id`` holds
+        letters, digits and dashes only.
         """
         present = set(rows.columns)
         out = rows.select(
             *[F.col(f.name).cast(f.dataType) for f in USERS_SCHEMA.fields],
             *[(F.col(c) if c in present else F.lit(None)).cast("bigint").alias(c) for c in SOURCE_COLUMNS],
-        ).withColumn(LOAD_COLUMN, F.lit(load_id))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COLUMN)
-            .parquet(self.path)
         )
+        out.write.mode("overwrite").parquet(f"{self.path}/{LOAD_COLUMN}={load_id}")
 
 
 # Reference SQL (DuckDB dialect) over a ``user_store`` view: a table created

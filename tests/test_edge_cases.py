@@ -8,18 +8,17 @@ import json
 import pytest
 
 from sheaf.plans import jobs
+from sheaf.sources.users_table import USERS_SCHEMA, UsersTable
 from tables_kit import write_tables
 
 HEADER = "name.firstName,name.lastName,age,address.line1,address.line2,address.city,address.state,gender"
-SAMPLE_A = [HEADER, "Ann,Lee,35,1 Elm St,,Springfield,IL,female", "Bob,Ray,28,2 Oak St,Apt 3,Shelby,OH,male"]
-SAMPLE_B = [
+FIRST_FILE = [
     HEADER,
-    "Cid,Fox,16,3 Pine Rd,,Dover,DE,male",
-    "Dee,Gil,29,4 Ash Ln,,Salem,OR,female",
-    "Eve,Hart,44,5 Fir Ct,Unit 2,Tulsa,OK,female",
-    "Fay,Ito,58,6 Yew Way,,Boise,ID,female",
-    "Gus,Jax,71,7 Elm Pl,,Provo,UT,male",
+    "Mira,Okon,62,12 Quay Rd,,Harwick,NS,female",
+    "Tomas,Velde,9,80 Mill Ln,Flat 4,Ostby,QC,male",
+    "Ines,Rahm,41,7 Dyke St,,Lowen,ON,female",
 ]
+SECOND_FILE = [HEADER, "Olu,Sand,33,5 Kiln Way,,Perrin,BC,male"]
 
 
 def _report(rows):
@@ -31,20 +30,28 @@ def folder(tmp_path):
     return str(tmp_path / "tables")
 
 
-def test_two_sample_loads_into_an_empty_table(spark, folder):
-    write_tables(folder, files=[(1, None, SAMPLE_A), (2, None, SAMPLE_B)])
+def test_two_loads_into_an_empty_table(spark, folder):
+    write_tables(folder, files=[(1, None, FIRST_FILE), (2, None, SECOND_FILE)])
     assert _report(jobs.ingest_report(spark, folder).collect()) == [
-        ("< 20", 14.29), ("20 to 40", 42.86), ("40 to 60", 28.57), ("> 60", 14.29)
+        ("< 20", 25.0), ("20 to 40", 25.0), ("40 to 60", 25.0), ("> 60", 25.0)
     ]
-    rows = sorted(jobs.loaded_user_rows(spark, folder).collect(), key=lambda r: -r.id)
-    assert [(r.id, r.age) for r in rows[:3]] == [(7, 71), (6, 58), (5, 44)]
-    first = [r for r in rows if r.id == 1][0]
-    assert first.name == "Ann Lee"
-    assert json.loads(first.address) == {"line1": "1 Elm St", "line2": "", "city": "Springfield", "state": "IL"}
-    assert json.loads(first.additional_info) == {"gender": "female"}
+    rows = sorted(jobs.loaded_user_rows(spark, folder).collect(), key=lambda r: r.id)
+    assert [(r.id, r.age) for r in rows] == [(1, 62), (2, 9), (3, 41), (4, 33)]
+    assert rows[0].name == "Mira Okon"
+    assert json.loads(rows[0].address) == {"line1": "12 Quay Rd", "line2": "", "city": "Harwick", "state": "NS"}
+    assert json.loads(rows[0].additional_info) == {"gender": "female"}
     replies = {(r.file_id, r.age_group): (r.inserted, r.pct) for r in jobs.upload_replies(spark, folder).collect()}
-    assert replies[(1, "20 to 40")] == (2, 100.0)
-    assert replies[(2, "40 to 60")] == (5, 28.57)
+    assert replies[(1, "40 to 60")] == (3, 33.33)
+    assert replies[(2, "20 to 40")] == (1, 25.0)
+
+
+def test_writing_a_load_again_without_rows_empties_it(spark, tmp_path):
+    table = UsersTable(spark, str(tmp_path / "users")).create()
+    rows = spark.createDataFrame([(1, "Mira Okon", 62, None, None)], USERS_SCHEMA)
+    table.append(rows, "one")
+    table.append(rows, "two")
+    table.append(rows.limit(0), "one")
+    assert table.load_rows("one").count() == 0 and table.scan().count() == 1
 
 
 def test_empty_table_report_has_four_zero_bands(spark, folder):
@@ -218,9 +225,9 @@ def test_committed_batches_of_a_failed_load(spark, folder, bad, stored):
 
 
 def test_same_rows_loaded_twice_are_stored_twice(spark, folder):
-    write_tables(folder, files=[(1, None, SAMPLE_B), (2, None, SAMPLE_B)])
+    write_tables(folder, files=[(1, None, FIRST_FILE), (2, None, FIRST_FILE)])
     rows = jobs.loaded_user_rows(spark, folder).collect()
-    assert sorted(r.id for r in rows) == list(range(1, 11))
+    assert sorted(r.id for r in rows) == list(range(1, 7))
 
 
 @pytest.mark.parametrize("text,expected", [(None, 1000), ("0", 1000), ("abc", 1000), ("-5", 1), ("1e3", 1), ("5000", 5000), ("99999999999999999999", 1000)])

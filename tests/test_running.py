@@ -1,11 +1,11 @@
-"""Running sums and positions: the range-partitioned and the single-window paths agree."""
+"""Running sums and positions over several ranges agree with a plain loop."""
 
 import random
 
 from sheaf.operators.running import dense_positions, running_sums_before
 
 
-def test_both_paths_match_a_plain_loop(spark):
+def test_sums_match_a_plain_loop(spark):
     rng = random.Random(7)
     keys = rng.sample(range(10**12), 3000)
     rows = [(k, rng.choice([None, 0, 1, 5, 1000])) for k in keys]
@@ -14,9 +14,9 @@ def test_both_paths_match_a_plain_loop(spark):
     for k, v in sorted(rows):
         want[k] = acc
         acc += v or 0
-    spread = {r.k: r.v_before for r in running_sums_before(df, ["k"], ["v"], ranges=7).collect()}
-    single = {r.k: r.v_before for r in running_sums_before(df, ["k"], ["v"], known_rows=len(rows)).collect()}
-    assert spread == want and single == want
+    for range_rows in (500, 10_000):
+        found = running_sums_before(df, ["k"], ["v"], range_rows).collect()
+        assert {r.k: r.v_before for r in found} == want
 
 
 def test_dense_positions_follow_the_order(spark):
