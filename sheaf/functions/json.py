@@ -17,9 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LEAF_TYPE = "array<struct<segs:array<string>,value:string,pos:int>>"
-
-
 def path_segments(name: Column) -> Column:
     """Split a dotted name on '.', dropping empty segments ('a..b' and '.a.b.' are a.b)."""
     return F.filter(F.split(name, r"\.", -1), lambda s: s != "")
@@ -66,11 +63,11 @@ def _document_order(leaves: Column, payload: str) -> Column:
     return F.transform(F.sort_array(keyed), lambda e: F.struct(e["segs"].alias("segs"), e[payload].alias(payload)))
 
 
-def _joint(prev: Column, segs: Column, first: str) -> Column:
+def _joint(prev: Column, segs: Column) -> Column:
     """Text between the previous leaf's value and this leaf's value.
 
     It closes the objects the previous leaf opened beyond the common prefix, opens
-    this leaf's own, and writes its key. ``first`` starts the text of the first leaf.
+    this leaf's own, and writes its key. The first leaf opens the whole object.
     """
     m = F.least(F.size(prev), F.size(segs)) - 1
     common = F.aggregate(
@@ -80,7 +77,7 @@ def _joint(prev: Column, segs: Column, first: str) -> Column:
             (k <= m) & (a == k - 1) & (F.try_element_at(prev, k) == F.try_element_at(segs, k)), k
         ).otherwise(a),
     )
-    close = F.when(F.size(prev) == 0, F.lit(first)).otherwise(
+    close = F.when(F.size(prev) == 0, F.lit("{")).otherwise(
         F.concat(F.repeat(F.lit("}"), F.size(prev) - 1 - common), F.lit(MEMBER_SEP))
     )
     opens = F.array_join(
@@ -97,27 +94,6 @@ def _closing(prev: Column) -> Column:
     return F.concat(F.repeat(F.lit("}"), F.greatest(F.size(prev) - 1, F.lit(0))), F.lit("}"))
 
 
-def leaves_to_json(leaves: Column) -> Column:
-    """Write a prefix-free array of leaves as one JSON object text ('{}' when empty).
-
-    The text is in the stored document form (:data:`MEMBER_SEP`, :data:`KEY_SEP`,
-    keys by length, then bytes), so equal objects give equal text. Sorted leaves
-    put siblings side by side; each leaf closes what the previous one opened
-    beyond their common prefix and opens its own objects.
-    """
-    ordered = _document_order(leaves, "value")
-    start = F.struct(F.lit("").alias("out"), F.array().cast("array<string>").alias("prev"))
-
-    def step(acc: Column, e: Column) -> Column:
-        text = F.concat(_joint(acc["prev"], e["segs"], ""), json_string(e["value"]))
-        return F.struct(F.concat(acc["out"], text).alias("out"), e["segs"].alias("prev"))
-
-    def finish(acc: Column) -> Column:
-        return F.concat(F.lit("{"), acc["out"], _closing(acc["prev"]))
-
-    return F.aggregate(ordered, start, step, finish)
-
-
 def subtree(leaves: Column, key: str) -> Column:
     """Leaves under top-level ``key`` (path longer than one segment), with ``key`` removed."""
     return F.transform(
@@ -133,23 +109,6 @@ def without_keys(leaves: Column, keys: list[str]) -> Column:
     return F.filter(leaves, lambda e: ~F.try_element_at(e["segs"], F.lit(1)).isin(*keys))
 
 
-def leaf_value(leaves: Column, path: list[str]) -> Column:
-    """The value of the leaf at exactly ``path``, or null when there is none."""
-    target = F.array(*[F.lit(p) for p in path])
-    hit = F.filter(leaves, lambda e: e["segs"] == target)
-    return F.try_element_at(hit, F.lit(-1))["value"]
-
-
-def has_branch(leaves: Column, key: str) -> Column:
-    """True when top-level ``key`` holds an object (some leaf path extends it)."""
-    return F.exists(leaves, lambda e: (F.try_element_at(e["segs"], F.lit(1)) == key) & (F.size(e["segs"]) > 1))
-
-
-def object_or_null(leaves: Column) -> Column:
-    """JSON object text of the leaves, or null when there are none."""
-    return F.when(F.size(leaves) > 0, leaves_to_json(leaves))
-
-
 def is_json_document(text: Column) -> Column:
     """True when the text is exactly one JSON document (no trailing text).
 
@@ -174,16 +133,13 @@ def fast_json_string(s: Column) -> Column:
     return F.when(s.rlike(_NEEDS_ESCAPE), json_string(s)).otherwise(F.concat(F.lit('"'), s, F.lit('"')))
 
 
-TEMPLATE_TYPE = "struct<pieces:array<struct<text:string,pos:int>>,tail:string>"
-
-
 def leaves_to_template(leaves: Column) -> Column:
     """A JSON object layout for prefix-free leaves whose ``pos`` names a cell, not a value.
 
     Returns ``struct<pieces array<struct<text, pos>>, tail>``: the object text is
     each piece's ``text`` followed by the JSON string of cell ``pos``, then
-    ``tail``, in the same document form as :func:`leaves_to_json`. Null when there
-    are no leaves. Built once per header, so records only fill in their values
+    ``tail``, in the stored document form (:data:`MEMBER_SEP`, :data:`KEY_SEP`). Null when
+    there are no leaves. Built once per header, so records only fill in their values
     (:func:`fill_template`).
     """
     ordered = _document_order(leaves, "pos")
@@ -193,7 +149,7 @@ def leaves_to_template(leaves: Column) -> Column:
     )
 
     def step(acc: Column, e: Column) -> Column:
-        piece = F.struct(_joint(acc["prev"], e["segs"], "{").alias("text"), e["pos"].cast("int").alias("pos"))
+        piece = F.struct(_joint(acc["prev"], e["segs"]).alias("text"), e["pos"].cast("int").alias("pos"))
         return F.struct(F.concat(acc["out"], F.array(piece)).alias("out"), e["segs"].alias("prev"))
 
     def finish(acc: Column) -> Column:

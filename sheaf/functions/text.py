@@ -57,11 +57,6 @@ def lenient_int(c: Column | str) -> Column:
     return F.struct(parsed.alias("value"), status.alias("status"))
 
 
-def has_leading_int(c: Column | str) -> Column:
-    """True when the text starts (after white space and one sign) with a digit."""
-    return leading_int_text(c) != ""
-
-
 def listing_limit(c: Column | str, default: int = 100, lowest: int = 1, highest: int = 500) -> Column:
     """Rows a listing returns for a raw ``limit`` parameter.
 

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from sheaf.functions import json as J
 from sheaf.functions.text import lenient_int, unicode_trim
+from sheaf.session import cut_lineage
 
 PERSON_KEYS = ["name", "age", "address"]
 
-USER_ROW_COLUMNS = ["name", "age", "address", "additional_info"]
+MOST_SHAPES = 10_000  # record layouts that are broadcast, a few kilobytes each
 
 
 def full_name(first: Column, last: Column) -> Column:
@@ -37,59 +38,11 @@ def full_name(first: Column, last: Column) -> Column:
     return unicode_trim(F.concat(f, F.lit(" "), l_))
 
 
-def cell_leaves(cells: Column) -> Column:
-    """Leaves of a ``cells`` array (``path``, ``value``): null values and empty paths skipped."""
-    entries = F.transform(
-        cells,
-        lambda c, i: F.struct(
-            J.path_segments(c["path"]).alias("segs"), c["value"].alias("value"), i.cast("int").alias("pos")
-        ),
-    )
-    return F.filter(entries, lambda e: (F.size(e["segs"]) > 0) & e["value"].isNotNull())
-
-
 def last_cell_value(cells: Column, path: str) -> Column:
     """Value of the last ``cells`` entry whose path is exactly ``path`` (null when none)."""
     return F.try_element_at(F.filter(cells, lambda c: c["path"] == path), F.lit(-1))["value"]
 
 
-def address_json(leaves: Column, bare: Column | None = None) -> Column:
-    """The address column: the bare cell's text when given, else the subtree object, else null."""
-    sub = J.subtree(leaves, "address")
-    from_tree = J.object_or_null(sub)
-    if bare is None:
-        return from_tree
-    return F.when(bare.isNotNull(), F.when(bare != "", bare)).otherwise(from_tree)
-
-
-def residual_json(leaves: Column) -> Column:
-    """All top-level fields except name, age and address, as a JSON object, or null."""
-    return J.object_or_null(J.without_keys(leaves, PERSON_KEYS))
-
-
-def person_row(
-    name: Column,
-    age_text: Column,
-    leaves: Column,
-    bare_address: Column | None = None,
-    earlier_error: Column | None = None,
-) -> list[Column]:
-    """Columns ``name, age, address, additional_info, error`` for one nested record.
-
-    ``leaves`` are the record's surviving leaves; ``bare_address`` is the text of a
-    bare ``address`` cell when the record's header has one; ``earlier_error`` is an
-    error found before mapping (a malformed CSV record), which wins over the rest.
-    """
-    return checked_row(
-        name,
-        age_text,
-        address_json(leaves, bare_address),
-        residual_json(leaves),
-        bare_address,
-        earlier_error,
-    )
-
-
 def checked_row(
     name: Column,
     age_text: Column,
@@ -176,10 +129,13 @@ def shape_layouts(records: DataFrame) -> DataFrame:
 def with_layout(records: DataFrame) -> DataFrame:
     """Records with their shape's layout and ``_values`` (the cell values in order).
 
-    The layout table is joined by shape; adaptive execution broadcasts it when its
-    measured size is small.
+    Shapes are far fewer than records, so their layouts are broadcast and the records stay
+    where they are. Above MOST_SHAPES the layouts are too large for that; with so many
+    shapes, a shuffle by shape spreads the records well.
     """
-    layouts = shape_layouts(records)
+    layouts = cut_lineage(shape_layouts(records), "layouts")
+    if layouts.count() <= MOST_SHAPES:
+        layouts = F.broadcast(layouts)
     return (
         records.withColumn("shape", record_shape(F.col("cells")))
         .join(layouts, "shape")

@@ -22,7 +22,7 @@ from sheaf.operators import report as R
 from sheaf.operators.running import dense_positions
 from sheaf.plans import loading as LD
 from sheaf.session import cut_lineage, use_document_json_rules, work_path
-from sheaf.sources import sinks
+from sheaf.sources import csv_text, sinks
 from sheaf.sources.tables import read_table
 from sheaf.sources.users_table import USER_COLUMNS, UsersTable
 
@@ -238,6 +238,12 @@ def read_landed(spark: SparkSession, tables_dir: str) -> LandedFiles:
     return LandedFiles(files, records, plan)
 
 
+def read_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The header record of every landed file that has one; no data records are parsed."""
+    files = _t(spark, tables_dir, "csv_files")
+    return cut_lineage(csv_text.first_records(_t(spark, tables_dir, "csv_lines"), files), "headers")
+
+
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data records of every landed file, up to each file's first malformed one."""
     landed = read_landed(spark, tables_dir)
@@ -248,10 +254,8 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's header checked against the required leading names."""
-    landed = read_landed(spark, tables_dir)
-    return landed.plan.where("has_header").select(
-        "file_id", "check.ok", "check.position", "check.expected", "check.found"
-    )
+    h = LD.headers(read_headers(spark, tables_dir))
+    return h.select("file_id", LD.header_check(F.col("header")).alias("check")).select("file_id", "check.*")
 
 
 def check_record_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,8 +267,7 @@ def check_record_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each header column: its path and whether it survives nesting."""
-    landed = read_landed(spark, tables_dir)
-    h = LD.headers(landed.records).where(F.col("header").isNotNull())
+    h = LD.headers(read_headers(spark, tables_dir)).where(F.col("header").isNotNull())
     return h.select("file_id", F.explode(LD.header_tree(F.col("header"))).alias("c")).select(
         "file_id", "c.position", "c.name", "c.path", "c.kept"
     )
@@ -272,10 +275,8 @@ def header_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct header with the number of files and lines that carry it."""
-    landed = read_landed(spark, tables_dir)
-    lines = LD.landed_lines(landed.files, _t(spark, tables_dir, "csv_lines"))
-    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    h = LD.headers(landed.records).where(F.col("header").isNotNull())
+    per_file = _t(spark, tables_dir, "csv_lines").groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    h = LD.headers(read_headers(spark, tables_dir)).where(F.col("header").isNotNull())
     return (
         h.join(per_file, "file_id")
         .groupBy("header")
@@ -287,7 +288,7 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record of files with a good header, with its first validation error."""
     landed = read_landed(spark, tables_dir)
     scanned = LD.scanned_records(landed.records, landed.plan)
-    return LD.validated_records(scanned, landed.plan).select("file_id", "record_no", "line_no", "error")
+    return LD.validated_records(scanned).select("file_id", "record_no", "line_no", "error")
 
 
 def effective_batch_size(spark: SparkSession, tables_dir: str) -> DataFrame:

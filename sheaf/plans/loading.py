@@ -19,8 +19,8 @@ job reproduces loading the files one at a time in (arrived_at, file_id) order:
 Skew: one file may hold a large share of all lines. Nothing here groups a file's
 records into one task: the line reader works in fixed-size chunks, per-file facts
 are partial aggregates (at most one row per file and task leaves a task), and
-per-file tables are joined back to records, where adaptive execution broadcasts
-them when small and splits a skewed file's partition otherwise.
+per-file tables are repeated for each chunk of a file and joined to the records by
+file and chunk (:func:`per_chunk`), so a large file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -39,11 +39,9 @@ from sheaf.sources.users_table import UsersTable
 # The header must start with these names, in this order (case-sensitive).
 REQUIRED_HEADER = ["name.firstName", "name.lastName", "age"]
 
-# Error codes of a data record, in the order they are checked.
-ERROR_CODES = ["malformed", "empty_name", "invalid_age", "age_out_of_range", "invalid_json"]
-
 VALIDATED_COLUMNS = [
     "file_id",
+    "chunk",
     "record_no",
     "line_no",
     "error",
@@ -54,18 +52,38 @@ VALIDATED_COLUMNS = [
 ]
 
 
-def landed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of the landed files only (a line whose file is not listed is ignored)."""
-    return lines.join(files.select("file_id"), "file_id", "left_semi")
+# What a file's header says about each of its records.
+LAYOUT_COLUMNS = [
+    "header_ok",
+    "width",
+    "first_pos",
+    "last_pos",
+    "age_pos",
+    "bare_address_pos",
+    "address_template",
+    "residual_template",
+]
 
 
 def file_records(files: DataFrame, lines: DataFrame, chunk_lines: int = csv_text.DEFAULT_CHUNK_LINES) -> DataFrame:
-    """All CSV records of the landed files, header included (``record_index`` 0)."""
-    return csv_text.records(landed_lines(files, lines), chunk_lines)
+    """All CSV records of the landed files, header included (``record_index`` 0).
+
+    A line whose file is not listed is ignored.
+    """
+    return csv_text.records(lines, chunk_lines, files)
+
+
+def per_chunk(per_file: DataFrame, records: DataFrame) -> DataFrame:
+    """``per_file`` with one row for each chunk that a file's ``records`` lie in."""
+    return records.select("file_id", "chunk").distinct().join(per_file, "file_id")
 
 
 def headers(records: DataFrame) -> DataFrame:
-    """``file_id``, ``header``: each file's header names, trimmed; null when its quoting is broken."""
+    """``file_id``, ``header``: each file's header names, trimmed.
+
+    A header with broken quoting is null: it names no column, so it fails the header check
+    and no record of its file can have the right number of fields.
+    """
     return records.where(F.col("record_index") == 0).select(
         "file_id", F.transform("fields", lambda n: unicode_trim(n)).alias("header")
     )
@@ -138,7 +156,7 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
     and JSON templates (:func:`sheaf.functions.json.leaves_to_template`) for the
     address subtree and for the remaining fields.
     """
-    h = headers(records)
+    h = headers(records).withColumn("has_header", F.lit(True))
     tree = header_tree(F.col("header"))
     kept = F.transform(
         F.filter(tree, lambda t: t["kept"]),
@@ -147,7 +165,6 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
     base = (
         files.select("file_id", "arrived_at", effective_batch_size(F.col("batch_size")).alias("batch_size"))
         .join(h, "file_id", "left")
-        .join(records.where(F.col("record_index") == 0).select("file_id", F.lit(True).alias("has_header")), "file_id", "left")
         .select(
             "file_id",
             "arrived_at",
@@ -165,6 +182,7 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     return base.select(
         "*",
+        F.col("check.ok").alias("header_ok"),
         _leaf_position(F.col("tree"), ["name", "firstName"]).alias("first_pos"),
         _leaf_position(F.col("tree"), ["name", "lastName"]).alias("last_pos"),
         _leaf_position(F.col("tree"), ["age"]).alias("age_pos"),
@@ -177,28 +195,33 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
 def scanned_records(records: DataFrame, plan: DataFrame) -> DataFrame:
     """Data records up to and including each file's first malformed one.
 
-    ``file_id, record_no, line_no, malformed, reason, fields`` (fields null when
-    malformed). ``reason`` is ``quote`` or ``field_count`` for malformed records.
+    ``file_id, chunk, record_no, line_no, malformed, reason, fields`` (fields null when
+    malformed) and the file's :data:`LAYOUT_COLUMNS`. ``reason`` is ``quote`` or
+    ``field_count`` for malformed records.
     """
-    data = records.where(F.col("record_index") > 0).join(plan.select("file_id", "width"), "file_id")
-    reason = F.when(~F.col("quote_ok"), F.lit("quote")).when(F.size("fields") != F.col("width"), F.lit("field_count"))
+    layout = per_chunk(plan.select("file_id", *LAYOUT_COLUMNS), records)
+    data = records.where(F.col("record_index") > 0).join(layout, ["file_id", "chunk"])
+    same_width = F.size("fields").eqNullSafe(F.col("width"))
+    reason = F.when(~F.col("quote_ok"), F.lit("quote")).when(~same_width, F.lit("field_count"))
     data = data.select(
         "file_id",
+        "chunk",
         F.col("record_index").alias("record_no"),
         "line_no",
         reason.isNotNull().alias("malformed"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("fields")).alias("fields"),
+        *LAYOUT_COLUMNS,
     )
     first = data.where("malformed").groupBy("file_id").agg(F.min("record_no").alias("_first_malformed"))
     return (
-        data.join(first, "file_id", "left")
+        data.join(per_chunk(first, records), ["file_id", "chunk"], "left")
         .where(F.col("_first_malformed").isNull() | (F.col("record_no") <= F.col("_first_malformed")))
         .drop("_first_malformed")
     )
 
 
-def validated_records(scanned: DataFrame, plan: DataFrame) -> DataFrame:
+def validated_records(scanned: DataFrame) -> DataFrame:
     """Scanned records of files whose header passes, nested and mapped, with their first error.
 
     Columns: :data:`VALIDATED_COLUMNS`. The file's layout says which cells give the
@@ -206,10 +229,7 @@ def validated_records(scanned: DataFrame, plan: DataFrame) -> DataFrame:
     empties the name and a later ``age.x`` column leaves no age text. Each record
     only fills its cells into the file's JSON templates.
     """
-    layout = plan.where(F.col("check.ok")).select(
-        "file_id", "first_pos", "last_pos", "age_pos", "bare_address_pos", "address_template", "residual_template"
-    )
-    rows = scanned.join(layout, "file_id")
+    rows = scanned.where("header_ok")
     fields = F.col("fields")
 
     def cell(pos: str) -> Column:
@@ -227,7 +247,7 @@ def validated_records(scanned: DataFrame, plan: DataFrame) -> DataFrame:
         bare_address=F.when(F.col("bare_address_pos").isNotNull(), bare),
         earlier_error=F.when(F.col("malformed"), F.lit("malformed")),
     )
-    return rows.select("file_id", "record_no", "line_no", *mapped).select(*VALIDATED_COLUMNS)
+    return rows.select("file_id", "chunk", "record_no", "line_no", *mapped).select(*VALIDATED_COLUMNS)
 
 
 def load_outcomes(plan: DataFrame, validated: DataFrame) -> DataFrame:
@@ -273,7 +293,7 @@ def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Colum
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
     o = outcomes.where(F.col("stored") > 0).select("file_id", "stored", "stored_before")
     return (
-        validated.join(o, "file_id")
+        validated.join(per_chunk(o, validated), ["file_id", "chunk"])
         .where(F.col("record_no") <= F.col("stored"))
         .select(
             "file_id",
@@ -298,7 +318,7 @@ def assess(
     """
     records = cut_lineage(file_records(files, lines, chunk_lines))
     plan = cut_lineage(file_plan(files, records))
-    validated = cut_lineage(validated_records(scanned_records(records, plan), plan))
+    validated = cut_lineage(validated_records(scanned_records(records, plan)))
     outcomes = cut_lineage(load_outcomes(plan, validated))
     return validated, with_id_offsets(outcomes)
 

@@ -2,8 +2,8 @@
 
 Input: one row per physical line, ``file_id, line_no, text`` (line end removed).
 Output: one row per record (header included), ``file_id, record_index`` (0 is the
-header), ``line_no`` (the record's first line), ``fields`` (null when the record's
-quoting is broken) and ``quote_ok``.
+header), ``line_no`` (the record's first line), ``chunk`` (the piece of the file that line
+lies in), ``fields`` (null when the record's quoting is broken) and ``quote_ok``.
 
 Dialect: comma-separated; a cell in double quotes may hold commas, line breaks and
 doubled quotes (one quote); spaces and tabs around a cell are dropped, but not inside
@@ -78,29 +78,81 @@ def split_fields(record: Column) -> Column:
     return F.when(has_quote(record), F.transform(raw, clean)).otherwise(plain)
 
 
-def file_starts(lines: DataFrame) -> DataFrame:
-    """``file_id``, ``first_line``, ``lines``: first line number and line count per file."""
-    return lines.groupBy("file_id").agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("lines"))
+def chunk_of(line_no: Column, chunk_lines: int) -> Column:
+    return F.floor(line_no / F.lit(chunk_lines)).cast("bigint")
 
 
-def records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def file_chunks(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """``file_id, chunk, first_line``: each chunk of each file, with the file's first line number.
+
+    ``lines`` has ``file_id, chunk, line_no``; with ``files``, only theirs count.
+    """
+    chunks = lines.groupBy("file_id", "chunk").agg(F.min("line_no").alias("first_line"))
+    if files is not None:
+        chunks = chunks.join(files.select("file_id"), "file_id", "left_semi")
+    return chunks.withColumn("first_line", F.min("first_line").over(Window.partitionBy("file_id")))
+
+
+def without_mark(text: Column, is_first: Column) -> Column:
+    """The line's text, without the byte order mark that a file's first line may start with."""
+    return F.when(is_first & text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+
+
+def first_records(lines: DataFrame, files: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Record 0 of each of ``files``, with the columns of :func:`records`.
+
+    Only the first line with text is parsed. Files whose first record goes on beyond that
+    line, or whose first line is a lone byte order mark, go through :func:`records`.
+    """
+    starts = (
+        lines.groupBy("file_id")
+        .agg(F.min("line_no").alias("first_line"), F.min(F.when(F.col("text") != "", F.col("line_no"))).alias("line_no"))
+        .join(files.select("file_id"), "file_id", "left_semi")
+    )
+    text = without_mark(F.col("text"), F.col("line_no") == F.col("first_line"))
+    heads = cut_lineage(
+        lines.select("file_id", "line_no", "text")
+        .join(starts, ["file_id", "line_no"])
+        .select("file_id", "line_no", text.alias("record"))
+        .dropDuplicates(["file_id"]),
+        "first-lines",
+    )
+    alone = (F.col("record") != "") & (_quotes(F.col("record")) % 2 == 0)
+    one_line = heads.where(alone).withColumn("record_index", F.lit(0).cast("bigint")).withColumn(
+        "quote_ok", is_whole(F.col("record"))
+    )
+    longer = records(lines, chunk_lines, heads.where(~alone)).where(F.col("record_index") == 0)
+    return _with_fields(one_line, chunk_lines).unionByName(longer)
+
+
+def is_whole(text: Column) -> Column:
+    """True when the line is one well-formed record."""
+    return ~has_quote(text) | text.rlike(LINE_WHOLE)
+
+
+def _with_fields(found: DataFrame, chunk_lines: int) -> DataFrame:
+    return found.select(
+        "file_id",
+        "record_index",
+        "line_no",
+        chunk_of(F.col("line_no"), chunk_lines).alias("chunk"),
+        "quote_ok",
+        F.when(F.col("quote_ok"), split_fields(F.col("record"))).alias("fields"),
+    )
+
+
+def records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, files: DataFrame | None = None) -> DataFrame:
     """CSV records of numbered lines; see the module docstring for columns and rules.
 
     ``lines`` may hold the same (file_id, line_no) more than once; copies are one line.
+    With ``files`` (``file_id``), only the lines of these files are read. Lines are joined
+    and shuffled by file and chunk, never by file alone.
     """
-    base = lines.select("file_id", "line_no", "text")
-    starts = file_starts(base.select("file_id", "line_no"))
-    # Drop the byte order mark of each file's first line.
+    base = lines.select("file_id", "line_no", "text", chunk_of(F.col("line_no"), chunk_lines).alias("chunk"))
     base = (
-        base.join(starts.select("file_id", "first_line"), "file_id")
-        .withColumn(
-            "text",
-            F.when(
-                (F.col("line_no") == F.col("first_line")) & F.col("text").startswith(BOM), F.substring("text", 2, 1 << 30)
-            ).otherwise(F.col("text")),
-        )
+        base.join(file_chunks(base, files), ["file_id", "chunk"])
+        .withColumn("text", without_mark(F.col("text"), F.col("line_no") == F.col("first_line")))
         .drop("first_line")
-        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint"))
     )
 
     w = Window.partitionBy("file_id", "chunk").orderBy("line_no")
@@ -160,7 +212,7 @@ def records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFra
         F.col("starts_earlier").cast("bigint").alias("record_index"),
         "line_no",
         F.col("text").alias("record"),
-        (~has_quote(F.col("text")) | F.col("text").rlike(LINE_WHOLE)).alias("quote_ok"),
+        is_whole(F.col("text")).alias("quote_ok"),
     )
 
     parts = placed.where((F.col("is_start") & (F.col("par_after") == 1)) | (F.col("par_before") == 1))
@@ -190,11 +242,4 @@ def records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFra
         "quote_ok",
     )
 
-    both = single.unionByName(multi)
-    return both.select(
-        "file_id",
-        "record_index",
-        "line_no",
-        "quote_ok",
-        F.when(F.col("quote_ok"), split_fields(F.col("record"))).alias("fields"),
-    )
+    return _with_fields(single.unionByName(multi), chunk_lines)
