@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.text import effective_batch_size as _batch_size
+from sheaf.operators import catalog
 from sheaf.operators import listing as L
 from sheaf.operators import mapping as M
 from sheaf.operators import report as R
@@ -98,6 +99,11 @@ def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_users_json(spark, folder)
 
 
+def field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that stored people carry in their two JSON columns, and how they are filled."""
+    return catalog.field_catalog(_t(spark, tables_dir, "user_store"))
+
+
 def report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The age report exported as JSON records in band order, read back with positions."""
     folder = work_path(spark, "report-json")
@@ -342,6 +348,17 @@ def loaded_user_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_files(spark, tables_dir).rows
 
 
+def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stored row that came from a landed file: the file, its path, the record and the line.
+
+    Read back from the users table, which keeps each row's origin.
+    """
+    rows = LD.source_rows(load_files(spark, tables_dir).table.loaded_rows())
+    rows = rows.withColumn("chunk", csv_text.chunk_of(F.col("record_no"), csv_text.DEFAULT_CHUNK_LINES))
+    paths = LD.per_chunk(_t(spark, tables_dir, "csv_files").select("file_id", "path"), rows)
+    return rows.join(paths, ["file_id", "chunk"]).select("id", "name", "file_id", "path", "record_no", "line_no")
+
+
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The age report over the whole table after loading all landed files."""
     result = load_files(spark, tables_dir)
