@@ -77,11 +77,11 @@ def test_export_keeps_the_last_of_repeated_keys(spark):
 def test_database_keeps_the_batches_around_a_failed_one(spark, tmp_path):
     url = sinks.embedded_database_url(str(tmp_path))
     sinks._create_table(spark, url, "PEOPLE")
-    # Record 199 has no name, which the table refuses. By then the first of the 40 batches are in.
+    # The name of record 199 is too long for the table. By then the first of the 40 batches are in.
     rows = spark.range(200).selectExpr(
-        "id AS record_id", "if(id = 199, NULL, 'p') AS name", "1 AS age", "'{}' AS address", "'{}' AS additional_info"
+        "id AS record_id", "if(id = 199, repeat('p', 40000), 'p') AS name", "1 AS age", "'{}' AS address", "'{}' AS additional_info"
     )
-    with pytest.raises(Exception, match="cannot accept a NULL"):
+    with pytest.raises(Exception, match="truncation"):
         sinks.jdbc_append(rows, url, "PEOPLE", batch_size=5)
     batches = Counter(r.record_id // 5 for r in sinks.jdbc_read(spark, url, "PEOPLE", rows_per_task=7).collect())
     assert batches[0] == 5 and 39 not in batches and set(batches.values()) == {5}
