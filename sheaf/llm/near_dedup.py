@@ -8,9 +8,11 @@ overlap is at least SIMILARITY of their union.
   random for each bin but alike for all texts (optimal densification).
 - Bands of ROWS bins are bucket keys. Similar texts share a bucket with near certainty.
 - In each bucket every member is paired with one centre only, so the pairs grow with the
-  members, not with their square. Each bucket has its own random centre, so two similar
-  texts that share many buckets meet directly or through others.
+  members, not with their square. Each bucket has its own random centre.
 - Texts with equal sets are merged first, and each pair is confirmed on the full sets.
+- Where many texts share a long passage, the centre may be similar to neither of two
+  similar texts. Buckets that still hold several groups therefore get new centres, round
+  by round, until a round finds no more links.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 BANDS, ROWS = 44, 6
 BINS = BANDS * ROWS
+SHARED_BUCKETS = 2  # fewer are chance: at the least similarity, 1 pair in 40,000 has so few
 
 
 @lru_cache(maxsize=1)
@@ -79,23 +83,56 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def star_pairs(texts: DataFrame) -> DataFrame:
-    """Candidate pairs ``a < b`` from ``doc_id, buckets``: each bucket's centre with its members."""
-    members = texts.select("doc_id", F.explode("buckets").alias("bucket"))
+def star_pairs(texts: DataFrame, seed: int = 0) -> DataFrame:
+    """Candidate pairs ``a < b`` from ``doc_id, root, buckets``: each bucket's centre with its members.
+
+    Texts with the same ``root`` are known to belong together and form no pair. Another
+    ``seed`` chooses other centres.
+    """
+    members = texts.select("doc_id", "root", F.explode("buckets").alias("bucket"))
+    rank = F.xxhash64("doc_id", "bucket", F.lit(seed))
     centres = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("centre"))
-        .filter("n > 1")
-        .select("bucket", F.col("centre.doc_id").alias("centre"))
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(rank, "doc_id", "root")).alias("centre"))
+        .filter("low != high")
+        .select("bucket", F.col("centre.doc_id").alias("centre"), F.col("centre.root").alias("centre_root"))
     )
     return (
         members.join(centres, "bucket")
-        .filter("doc_id != centre")
+        .filter("root != centre_root")
         .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         .distinct()
     )
 
 
+def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts share at least SHARED_BUCKETS buckets."""
+    of_a = texts.select(F.col("doc_id").alias("a"), F.col("buckets").alias("buckets_a"))
+    of_b = texts.select(F.col("doc_id").alias("b"), F.col("buckets").alias("buckets_b"))
+    shared = F.size(F.array_intersect("buckets_a", "buckets_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").filter(shared >= SHARED_BUCKETS).select("a", "b").distinct()
+
+
+def similar_texts(texts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Links ``a, b`` that join all similar texts of ``texts`` (``doc_id, buckets``) into groups."""
+    grouped = texts.withColumn("root", F.col("doc_id"))
+    links = tried = None
+    for seed in count():
+        pairs = star_pairs(grouped, seed)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = cut_lineage(likely(pairs, texts), "pairs")
+        found = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
+        links = found if links is None else links.unionByName(found)
+        if found.isEmpty():
+            return links
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        roots = connected_components(links)
+        grouped = texts.join(roots, F.col("doc_id") == F.col("id"), "left").select(
+            "doc_id", "buckets", F.coalesce("root", "doc_id").alias("root")
+        )
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough.
 
@@ -143,8 +180,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     # Equal sets: one text stands for all of them.
     first = with_id.groupBy("digest").agg(F.min_by(F.struct("doc_id", "buckets"), "doc_id").alias("text"))
     texts = cut_lineage(first.select("digest", "text.*"), "texts")
-    pairs = cut_lineage(star_pairs(texts), "pairs")
-    similar = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
+    similar = similar_texts(texts.select("doc_id", "buckets"), docs, shingle_words)
     equal = with_id.select("digest", "doc_id").join(
         texts.select("digest", F.col("doc_id").alias("b")), "digest"
     )

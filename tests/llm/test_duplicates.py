@@ -1,13 +1,14 @@
 """Exact copies, near copies and repeated passages, against brute force on small tables."""
 
 import hashlib
+import random
 import re
 import string
 from collections import Counter, defaultdict
 
 import pytest
 
-from corpus_rows import documents, odd_documents
+from corpus_rows import documents, odd_documents, sentence
 from sheaf.llm.exact_dedup import copy_groups, drop_copies
 from sheaf.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sheaf.llm.repeated_text import remove_repeats
@@ -58,6 +59,17 @@ def test_near_copies(spark, size):
     assert kept == {i for i, _ in rows if i is None or root[i] == i}
 
 
+def test_near_copies_that_share_a_passage_with_everything(spark):
+    rng = random.Random(5)
+    passage = sentence(rng, 900)
+    texts = []
+    for _ in range(60):  # the two texts of a pair overlap by 0.84, others by 0.74
+        own = sentence(rng, 70)
+        texts += [f"{passage} {own} {sentence(rng, 90)}" for _ in range(2)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {10 + i: 10 + i - i % 2 for i in range(120)}
+
+
 def without_repeats(texts, length):
     strings = Counter(t[p : p + length] for t in texts for p in range(len(t) - length + 1))
     for text in texts:
