@@ -114,7 +114,10 @@ def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_texts(texts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Links ``a, b`` that join all similar texts of ``texts`` (``doc_id, buckets``) into groups."""
+    """Links ``a, b`` that join all similar texts of ``texts`` (``doc_id, buckets``) into groups.
+
+    After each round the links found so far are replaced by those from each text to its root.
+    """
     grouped = texts.withColumn("root", F.col("doc_id"))
     links = tried = None
     for seed in count():
@@ -128,6 +131,7 @@ def similar_texts(texts: DataFrame, docs: DataFrame, shingle_words: int) -> Data
             return links
         tried = pairs if tried is None else tried.unionByName(pairs)
         roots = connected_components(links)
+        links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
         grouped = texts.join(roots, F.col("doc_id") == F.col("id"), "left").select(
             "doc_id", "buckets", F.coalesce("root", "doc_id").alias("root")
         )
