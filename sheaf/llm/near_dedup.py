@@ -11,8 +11,9 @@ overlap is at least SIMILARITY of their union.
   members, not with their square. Each bucket has its own random centre.
 - Texts with equal sets are merged first, and each pair is confirmed on the full sets.
 - Where many texts share a long passage, the centre may be similar to neither of two
-  similar texts. Buckets that still hold several groups therefore get new centres, round
-  by round, until a round finds no more links.
+  similar texts. What the centres leave apart is therefore settled exactly: two similar
+  texts always share one of their rarest shingles, so all texts of different groups that
+  do are compared (a prefix filter). No similar pair stays apart by chance.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 BANDS, ROWS = 44, 6
 BINS = BANDS * ROWS
-SHARED_BUCKETS = 2  # fewer are chance: at the least similarity, 1 pair in 40,000 has so few
+SHARED_BUCKETS = 2  # fewer are mostly chance; such pairs are left to the exact search
+COMMON_SHINGLES = 1 << 18  # shingles whose frequency is known when others are ranked
 
 
 @lru_cache(maxsize=1)
@@ -83,14 +84,13 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def star_pairs(texts: DataFrame, seed: int = 0) -> DataFrame:
+def star_pairs(texts: DataFrame) -> DataFrame:
     """Candidate pairs ``a < b`` from ``doc_id, root, buckets``: each bucket's centre with its members.
 
-    Texts with the same ``root`` are known to belong together and form no pair. Another
-    ``seed`` chooses other centres.
+    Texts with the same ``root`` are known to belong together and form no pair.
     """
     members = texts.select("doc_id", "root", F.explode("buckets").alias("bucket"))
-    rank = F.xxhash64("doc_id", "bucket", F.lit(seed))
+    rank = F.xxhash64("doc_id", "bucket")
     centres = (
         members.groupBy("bucket")
         .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(rank, "doc_id", "root")).alias("centre"))
@@ -113,28 +113,97 @@ def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").filter(shared >= SHARED_BUCKETS).select("a", "b").distinct()
 
 
+def common_shingles(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """The most frequent shingles of ``docs``, the most frequent last.
+
+    They only make the exact search cheaper: its result is the same for any ranking.
+    """
+
+    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [word_shingles(lower_words(text), shingle_words) for text in batch["text"]]
+            shingles, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, "uint64"),) * 2
+            yield pd.DataFrame({"shingle": shingles[n > 2].view("int64"), "n": n[n > 2].astype("int64")})
+
+    counts = docs.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    most = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()
+    return most["shingle"].to_numpy("int64").view("uint64")[::-1]
+
+
+def rarest_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``id, size, rarest`` of every text: of its ``size`` shingles the rarest, in rank order.
+
+    A similar text shares at least SIMILARITY percent of them, so the first shared one is
+    never further back than the rest.
+    """
+    common = common_shingles(docs, shingle_words)
+    order = np.argsort(common)
+    held = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, ranks = held.value
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = word_shingles(lower_words(text), shingle_words)
+                rank = np.zeros(len(found), "int64")
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                    rank = np.where(known[at] == found, ranks[at], 0)
+                kept = len(found) * (100 - SIMILARITY) // 100 + 1
+                rows.append((doc_id, len(found), found[np.argsort(rank, kind="stable")[:kept]].view("int64")))
+            yield pd.DataFrame(rows, columns=["id", "size", "rarest"])
+
+    return docs.select("doc_id", "text").mapInPandas(first, "id long, size long, rarest array<long>")
+
+
+def rare_pairs(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """All pairs ``a < b`` of texts with different ``root`` that may be similar.
+
+    If the first shared shingle is at place i of one text and j of another, they share at
+    most ``size - i`` and ``size - j``; pairs for which that is too little are left out.
+    """
+    rarest = rarest_shingles(docs.filter(maybe_among(docs["doc_id"], grouped, "doc_id")), shingle_words)
+    members = cut_lineage(
+        grouped.select("doc_id", "root").join(rarest, F.col("doc_id") == F.col("id")).select("doc_id", "root", "size", "rarest"),
+        "rarest",
+    ).select("doc_id", "root", "size", F.posexplode("rarest").alias("place", "shingle"))
+    # The smaller text of a pair has the shared shingle in its first ninth, at SIMILARITY 80.
+    early = (100 + SIMILARITY) * (F.col("size") - F.col("place")) >= 2 * SIMILARITY * F.col("size")
+    shared = (
+        members.groupBy("shingle")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"), F.min_by("root", F.xxhash64("doc_id", "shingle")).alias("main"))
+        .filter("low != high and early")
+        .select("shingle", "main")
+    )
+    held = cut_lineage(members.join(shared, "shingle"), "shared")
+    # One text of each pair is outside the group that a random member belongs to.
+    one = held.select("shingle", *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "root", "size", "place")))
+    other = held.filter("root != main").drop("main")
+    enough = SIMILARITY * (F.col("size") + F.col("size_1"))
+    return (
+        one.join(other, "shingle")
+        .filter(F.col("root") != F.col("root_1"))
+        .filter((100 + SIMILARITY) * (F.col("size") - F.col("place")) >= enough)
+        .filter((100 + SIMILARITY) * (F.col("size_1") - F.col("place_1")) >= enough)
+        .select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b"))
+        .distinct()
+    )
+
+
 def similar_texts(texts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """Links ``a, b`` that join all similar texts of ``texts`` (``doc_id, buckets``) into groups.
 
-    After each round the links found so far are replaced by those from each text to its root.
+    Centres join most texts cheaply; the exact search then compares what is still apart.
     """
-    grouped = texts.withColumn("root", F.col("doc_id"))
-    links = tried = None
-    for seed in count():
-        pairs = star_pairs(grouped, seed)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = cut_lineage(likely(pairs, texts), "pairs")
-        found = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        roots = connected_components(links)
-        links = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
-        grouped = texts.join(roots, F.col("doc_id") == F.col("id"), "left").select(
-            "doc_id", "buckets", F.coalesce("root", "doc_id").alias("root")
-        )
+    alone = texts.withColumn("root", F.col("doc_id"))
+    tried = cut_lineage(likely(star_pairs(alone), texts), "pairs")
+    links = cut_lineage(confirmed(tried, docs, shingle_words), "similar")
+    roots = connected_components(links)
+    grouped = texts.join(roots, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
+    pairs = rare_pairs(cut_lineage(grouped, "grouped"), docs, shingle_words).join(tried, ["a", "b"], "left_anti")
+    found = confirmed(cut_lineage(pairs, "pairs"), docs, shingle_words)
+    return roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(cut_lineage(found, "similar"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -70,6 +70,17 @@ def test_near_copies_that_share_a_passage_with_everything(spark):
     assert got == {10 + i: 10 + i - i % 2 for i in range(120)}
 
 
+def test_few_near_copies_in_a_large_family_with_one_template(spark):
+    rng = random.Random(11)
+    template = sentence(rng, 1000)
+    texts = [f"{template} {sentence(rng, 136)}" for _ in range(560)]
+    for _ in range(20):  # the two texts of a pair overlap by 0.81, others by 0.79
+        own = sentence(rng, 20)
+        texts += [f"{template} {own} {sentence(rng, 116)}" for _ in range(2)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {10 + i: 10 + i - (i % 2 if i >= 560 else 0) for i in range(600)}
+
+
 def without_repeats(texts, length):
     strings = Counter(t[p : p + length] for t in texts for p in range(len(t) - length + 1))
     for text in texts:
