@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenized pieces with their place in the training sequences."""
-    return pack(token_pieces(docs, tokenizer_file()))
+    """Pieces of documents as token ids, with their place in the training sequences."""
+    return pack(token_pieces(docs, tokenizer_file(), with_ids=True))
 
 
 STAGES = [

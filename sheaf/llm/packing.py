@@ -28,6 +28,7 @@ END_OF_DOCUMENT = 2
 GROUP_PIECES = 4_096
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+ROWS_HELD = 1_000  # pieces a worker holds before it passes them on, at most 16 kB each
 WORDS_KEPT = 1_000_000  # tokenized words remembered by a worker, about 200 bytes each
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -100,7 +101,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -
     """Every row of ``docs`` (``doc_id``, ``text``) as pieces of at most SEQUENCE_TOKENS ids.
 
     The ids end with END_OF_DOCUMENT, which is all that a missing or empty text has. Returns
-    ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked for, ``ids``.
+    ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked for, ``ids`` as bytes,
+    four for each id, little-endian.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,10 +116,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -
                 for at in range(0, len(ids), 4 * SEQUENCE_TOKENS):
                     piece = ids[at : at + 4 * SEQUENCE_TOKENS]
                     row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append(row + ((np.frombuffer(piece, "<u4").astype("int32"),) if with_ids else ()))
+                    rows.append(row + (piece,) * with_ids)
+                if len(rows) >= ROWS_HELD:
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows = []
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE + ", ids array<int>" * with_ids)
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECE + ", ids binary" * with_ids)
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,19 +153,26 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 
 def _pack_group(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
     sequence, offset = first_fit_decreasing(pieces["length"].to_numpy(), SEQUENCE_TOKENS)
+    if "ids" in pieces:
+        packed = np.zeros((sequence.max() + 1, SEQUENCE_TOKENS), "<i4")
+        for s, at, ids in zip(sequence, offset, pieces["ids"]):
+            packed[s, at : at + len(ids) // 4] = np.frombuffer(ids, "<i4")
+        placed = [packed[s, at : at + n] for s, at, n in zip(sequence, offset, pieces["length"])]
+        pieces = pieces.assign(ids=placed, ids_crc32=[zlib.crc32(ids) for ids in placed])
     return pieces.drop(columns="pack_group").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
 
 
 def pack(pieces: DataFrame) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most SEQUENCE_TOKENS.
 
-    Each piece is placed once and sequences have no gaps. The pieces are written first,
+    Each piece is placed once and sequences have no gaps. If the pieces hold their ``ids``,
+    these and their checksum are read back from the packed sequences, as integers. The pieces are written first,
     which fixes their random groups; the number of groups follows the number of pieces.
     """
     held = cut_lineage(pieces, "pieces")
     groups = max(1, -(-held.count() // GROUP_PIECES))
     group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in held.schema)
+    schema = ", ".join(f"{name} {'array<int>' if name == 'ids' else kind}" for name, kind in held.dtypes)
     return (
         held.withColumn("pack_group", group)
         .groupBy("pack_group")
@@ -176,4 +188,4 @@ def tokenizer_file(folder: str | None = None) -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     docs = read_table(spark, tables_dir, "documents")
-    return pack(token_pieces(docs, tokenizer_file()))
+    return pack(token_pieces(docs, tokenizer_file(), with_ids=True)).drop("ids")

@@ -1,11 +1,14 @@
 """Packing, source mixes and chat examples: nothing is lost and nothing is doubled."""
 
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_rows import documents, odd_documents, odd_texts
 from sheaf.llm.chat_format import conversation_digests, examples, read_turns, unescape
 from sheaf.llm.mixing import document_shares, mix_documents
@@ -43,6 +46,15 @@ def test_packed_ids_are_the_tokenizers(spark):
     assert pack(token_pieces(documents(spark, texts).limit(0), tokenizer_file())).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    docs = documents(spark, ["one two three", None])
+    rows = {r.doc_id: r for r in corpus_pipeline.packing(spark, docs, "").collect()}
+    assert rows[10].ids[-1] == END_OF_DOCUMENT and len(rows[10].ids) > 3 and rows[11].ids == [END_OF_DOCUMENT]
+    pieces = token_pieces(docs, tokenizer_file(), with_ids=True).withColumn("ids_crc32", F.lit(0).cast("long"))
+    for r in pack(pieces).collect():
+        assert r.ids == rows[r.doc_id].ids and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark, ["w " * (1 + i % 7) for i in range(3000)])
     shares = document_shares(docs).collect()
