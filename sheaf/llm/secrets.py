@@ -39,11 +39,19 @@ SHORTEST = {"assign": 12, "access": 18, "hex": 16}
 # Every hex digit becomes "x", all else a blank: a run of 16 is then a plain search.
 HEX_MAP = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
 
-# A name, an assignment sign, then a quoted literal, another name, or a bare value.
+# A name, an assignment sign, then a quoted literal, another name, or a bare value. Between
+# name and value may stand a type, or the name that is really assigned (``else: a = "..."``).
 ASSIGNMENT = re.compile(
-    rb"""(?P<name>[A-Za-z_][\w.-]{0,99})["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
+    rb"""(?P<name>[A-Za-z_][\w.-]{0,99})["']?[ \t]*"""
+    rb"""(?:[?!]?:[ \t]*(?P<type>&?(?:'\w+[ ])?[A-Za-z_\[][\w.-]{0,99}(?:\[[^\n="']{0,99}\]|<[^\n="']{0,99}>|\])?[?!]?"""
+    rb"""(?:[ ]?\|[ ]?[\w.]{1,99}){0,9})(?:[ \t]+(?::=|=>|=(?!=)|:)|[:=](?=[ \t]*["']))|:=|=>|=|:)[ \t]*"""
     rb"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"',;(){}\[\]]+))"""
 )
+TYPES = {
+    b"str", b"string", b"bytes", b"bytearray", b"char", b"text", b"int", b"float", b"number", b"bool", b"boolean",
+    b"any", b"object", b"unknown",
+}
+CLASS_NAME = re.compile(rb"[A-Z]\w*[a-z]\w*\Z")
 NAME = re.compile(rb"[A-Za-z_][\w.]*\Z")
 
 # How sensitive a name's parts make it; parts are split at case changes and separators.
@@ -84,6 +92,17 @@ def randomness(literal: bytes) -> float:
     return bits - 2.0 * (b" " in literal)
 
 
+def targets(name: bytes, between: bytes | None) -> list[bytes]:
+    """The names that a value is assigned to, from the first name and what follows its colon.
+
+    A type leaves the value to the first name, another name takes it over. Both get it if
+    the second may be either, as ``DbPassword``.
+    """
+    if between is None or between in TYPES or not NAME.match(between):
+        return [name]
+    return [name, between] if CLASS_NAME.match(between) else [between]
+
+
 def assigned_literals(data: bytes) -> dict[tuple[int, int], set[bytes]]:
     """Byte span of every literal of the text, with all names that it reaches.
 
@@ -98,8 +117,9 @@ def assigned_literals(data: bytes) -> dict[tuple[int, int], set[bytes]]:
             span = held[m["bare"]]
         else:
             span = m.span(kind)
-        held[m["name"]] = span
-        reached.setdefault(span, set()).add(m["name"])
+        names = targets(m["name"], m["type"])
+        held[names[0]] = span
+        reached.setdefault(span, set()).update(names)
     return reached
 
 
