@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,18 +19,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.llm.batches import bound_batches
 from sheaf.llm.words import utf8
 from sheaf.session import cut_lineage
 from sheaf.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-GROUP_PIECES = 4_096
+GROUP_PIECES = 2_048
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-ROWS_HELD = 1_000  # pieces a worker holds before it passes them on, at most 16 kB each
-WORDS_KEPT = 1_000_000  # tokenized words remembered by a worker, about 200 bytes each
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+ROWS_HELD = 1_000  # pieces a worker holds before it passes them on, at most 8 kB each
+WORDS_KEPT = 300_000  # a worker remembers up to twice as many words, about 150 bytes each
+PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def byte_characters() -> dict[int, str]:
@@ -44,13 +45,35 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Values of a function by argument, computed when first asked for.
+
+    ``renewed`` starts afresh but takes over what is asked for again, so frequent values stay.
+    """
+
+    def __init__(self, function: Callable, earlier: dict | None = None):
+        self.function = function
+        self.earlier = earlier or {}
+
+    def __missing__(self, key):
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.function(key)
+        self[key] = value
+        return value
+
+    def renewed(self) -> Remembered:
+        self.earlier = {}
+        return Remembered(self.function, self)
+
+
 class WordTokenizer:
     """Token ids of whole texts, tokenizing each distinct word once.
 
     For tokenizers that drop white space and never join words across it, the ids of a
     text are the ids of its words in a row. New words go straight to the tokenizer's
     parts (normalizer, split pattern, byte-level model), which saves most of the cost of
-    its general entry point. Ids are little-endian unsigned 32-bit.
+    its general entry point. Ids are little-endian unsigned 16-bit.
     """
 
     def __init__(self, path: str):
@@ -58,37 +81,38 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError(f"{path} has more tokens than 16-bit ids can name")
         parts = json.loads(self.tokenizer.to_str())
-        self.pieces = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.marks = [token["content"] for token in parts["added_tokens"]]
         self.characters = byte_characters()
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of each word. Words that hold a special token take the general entry point."""
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-        aligned = len(normal) == len(words)  # not if a word holds other white space
-        tokenize = self.tokenizer.model.tokenize
-        for i, word in enumerate(words):
-            if not aligned or "<" in word and any(mark in word for mark in self.marks):
-                yield self.tokenizer.encode(word, add_special_tokens=False).ids
-                continue
-            found = self.pieces.findall(normal[i])
-            if not normal[i].isascii():
-                found = [p.encode("utf-8").decode("latin-1").translate(self.characters) for p in found]
-            yield [token.id for piece in found for token in tokenize(piece)]
+        printable = "".join(map(chr, range(0x21, 0x7F)))
+        self.lowers = self.tokenizer.normalizer.normalize_str(printable) == printable.lower()
+        self.words = Remembered(self.word_ids)
+        self.pieces = Remembered(self.piece_ids)
+
+    def piece_ids(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode("utf-8").decode("latin-1").translate(self.characters)
+        return b"".join(token.id.to_bytes(2, "little") for token in self.tokenizer.model.tokenize(piece))
+
+    def word_ids(self, data: bytes) -> bytes:
+        """Ids of one word. It takes the general entry point if it holds a special token or white space
+        other than ASCII, such as a no-break space, which separates words for the tokenizer only.
+        """
+        word = data.decode("utf-8")
+        if word.split() != [word] or "<" in word and any(mark in word for mark in self.marks):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
+        normal = word.lower() if self.lowers and word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        return b"".join(map(self.pieces.__getitem__, self.split(normal)))
 
     def ids(self, text: str | None) -> bytes:
-        words = utf8(text).split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > WORDS_KEPT:
-                known.clear()
-                new = list(set(words))
-            encoded = self.encode([w.decode("utf-8") for w in new])
-            known.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(new, encoded))
-        return b"".join(map(known.__getitem__, words))
+        if len(self.words) > WORDS_KEPT:
+            self.words = self.words.renewed()
+        if len(self.pieces) > WORDS_KEPT:
+            self.pieces = self.pieces.renewed()
+        return b"".join(map(self.words.__getitem__, utf8(text).split()))
 
 
 @lru_cache(maxsize=1)
@@ -97,32 +121,31 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) as pieces of at most SEQUENCE_TOKENS ids.
 
     The ids end with END_OF_DOCUMENT, which is all that a missing or empty text has. Returns
-    ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked for, ``ids`` as bytes,
-    four for each id, little-endian.
+    ``doc_id, start, length, doc_tokens, ids``; the ids as bytes, two for each, little-endian.
+    Repeated rows give repeated pieces, an empty table gives none, other columns are ignored.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(tokenizer_path)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        names = [part.split()[0] for part in PIECE.split(",")] + ["ids"] * with_ids
+        end = END_OF_DOCUMENT.to_bytes(2, "little")
+        names = [part.split()[0] for part in PIECE.split(", ")]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = tokenizer.ids(text) + end
-                for at in range(0, len(ids), 4 * SEQUENCE_TOKENS):
-                    piece = ids[at : at + 4 * SEQUENCE_TOKENS]
-                    row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append(row + (piece,) * with_ids)
+                for at in range(0, len(ids), 2 * SEQUENCE_TOKENS):
+                    piece = ids[at : at + 2 * SEQUENCE_TOKENS]
+                    rows.append((doc_id, at // 2, len(piece) // 2, len(ids) // 2, piece))
                 if len(rows) >= ROWS_HELD:
                     yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
                     rows = []
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE + ", ids binary" * with_ids)
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,32 +174,36 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
     return sequence, offset
 
 
-def _pack_group(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-    sequence, offset = first_fit_decreasing(pieces["length"].to_numpy(), SEQUENCE_TOKENS)
-    if "ids" in pieces:
-        packed = np.zeros((sequence.max() + 1, SEQUENCE_TOKENS), "<i4")
-        for s, at, ids in zip(sequence, offset, pieces["ids"]):
-            packed[s, at : at + len(ids) // 4] = np.frombuffer(ids, "<i4")
-        placed = [packed[s, at : at + n] for s, at, n in zip(sequence, offset, pieces["length"])]
-        pieces = pieces.assign(ids=placed, ids_crc32=[zlib.crc32(ids) for ids in placed])
-    return pieces.drop(columns="pack_group").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
-
+def pack(pieces: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """Place pieces (see :func:`token_pieces`) in sequences of SEQUENCE_TOKENS.
 
-def pack(pieces: DataFrame) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most SEQUENCE_TOKENS.
-
-    Each piece is placed once and sequences have no gaps. If the pieces hold their ``ids``,
-    these and their checksum are read back from the packed sequences, as integers. The pieces are written first,
-    which fixes their random groups; the number of groups follows the number of pieces.
+    Adds ``sequence_id``, ``offset`` and ``ids_crc32``, the checksum of the ids as unsigned 32-bit
+    numbers. It and the ids, now an array of integers, are read back from the packed sequences.
+    Each piece is placed once and sequences have no gaps. The pieces are written first, which
+    fixes their random groups; the number of groups follows the number of pieces.
     """
+    bound_batches(pieces.sparkSession)
     held = cut_lineage(pieces, "pieces")
     groups = max(1, -(-held.count() // GROUP_PIECES))
     group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
-    schema = ", ".join(f"{name} {'array<int>' if name == 'ids' else kind}" for name, kind in held.dtypes)
+
+    def pack_group(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        lengths = pieces["length"].to_numpy()
+        sequence, offset = first_fit_decreasing(lengths, SEQUENCE_TOKENS)
+        packed = np.zeros((sequence.max() + 1, SEQUENCE_TOKENS), "<u2")
+        for s, at, n, ids in zip(sequence, offset, lengths, pieces.pop("ids")):
+            packed[s, at : at + n] = np.frombuffer(ids, "<u2")
+        placed = [packed[s, at : at + n] for s, at, n in zip(sequence, offset, lengths)]
+        found = pieces.drop(columns="pack_group").assign(
+            sequence_id=(int(key[0]) << 32) + sequence, offset=offset, ids_crc32=[zlib.crc32(ids.astype("<u4")) for ids in placed]
+        )
+        return found.assign(ids=placed) if keep_ids else found
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in held.dtypes if name != "ids")
     return (
         held.withColumn("pack_group", group)
         .groupBy("pack_group")
-        .applyInPandas(_pack_group, f"{schema}, sequence_id long, offset long")
+        .applyInPandas(pack_group, f"{schema}, sequence_id long, offset long, ids_crc32 long" + ", ids array<int>" * keep_ids)
     )
 
 
@@ -188,4 +215,4 @@ def tokenizer_file(folder: str | None = None) -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     docs = read_table(spark, tables_dir, "documents")
-    return pack(token_pieces(docs, tokenizer_file(), with_ids=True)).drop("ids")
+    return pack(token_pieces(docs, tokenizer_file()), keep_ids=False)

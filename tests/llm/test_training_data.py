@@ -1,18 +1,26 @@
 """Packing, source mixes and chat examples: nothing is lost and nothing is doubled."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_rows import documents, odd_documents, odd_texts
 from sheaf.llm.chat_format import conversation_digests, examples, read_turns, unescape
 from sheaf.llm.mixing import document_shares, mix_documents
-from sheaf.llm.packing import END_OF_DOCUMENT, SEQUENCE_TOKENS, first_fit_decreasing, pack, token_pieces, tokenizer_file
+from sheaf.llm.packing import (
+    END_OF_DOCUMENT,
+    SEQUENCE_TOKENS,
+    WordTokenizer,
+    first_fit_decreasing,
+    pack,
+    token_pieces,
+    tokenizer_file,
+)
 
 
 def test_first_fit_decreasing_matches_a_plain_search():
@@ -29,7 +37,7 @@ def test_first_fit_decreasing_matches_a_plain_search():
 def test_packed_ids_are_the_tokenizers(spark):
     texts = [*odd_texts(), "It's <|endoftext|>x Á 1,234   end"]
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    rows = pack(token_pieces(documents(spark, texts), tokenizer_file(os.environ["TOKENIZER_DIR"]), with_ids=True)).collect()
+    rows = pack(token_pieces(documents(spark, texts), tokenizer_file(os.environ["TOKENIZER_DIR"]))).collect()
     found, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: r.start):
         assert len(found[r.doc_id]) == r.start and len(r.ids) == r.length
@@ -50,9 +58,20 @@ def test_packed_sequences_hold_their_tokens(spark):
     docs = documents(spark, ["one two three", None])
     rows = {r.doc_id: r for r in corpus_pipeline.packing(spark, docs, "").collect()}
     assert rows[10].ids[-1] == END_OF_DOCUMENT and len(rows[10].ids) > 3 and rows[11].ids == [END_OF_DOCUMENT]
-    pieces = token_pieces(docs, tokenizer_file(), with_ids=True).withColumn("ids_crc32", F.lit(0).cast("long"))
-    for r in pack(pieces).collect():
-        assert r.ids == rows[r.doc_id].ids and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+    for r in pack(token_pieces(docs, tokenizer_file()), keep_ids=False).collect():
+        assert r.ids_crc32 == zlib.crc32(np.array(rows[r.doc_id].ids, "<u4").tobytes())
+
+
+def test_word_ids_with_every_kind_of_white_space():
+    tokenizer, words = Tokenizer.from_file(tokenizer_file()), WordTokenizer(tokenizer_file())
+    spaces = [" ", "\n", "\t", "\x0b", "\x0c", "\r", "\x1c", "\x1f", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u3000", "\u200b", "\ufeff"]
+    parts = ["The", "road", "10", "km", "It's", "<|endoftext|>", "<", "E\u0301", "\u0301", "\u00a8", "ΑΣ", "İ", "漢字", "a,b", "--", "ſ", "é"]
+    rng = random.Random(4)
+    texts = ["The road is 10\xa0km long \xa0 and runs north past the mill", "The road is long"]
+    texts += ["".join(rng.choice(parts) + rng.choice(["", *spaces]) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    for text in texts:  # words are remembered from text to text
+        got = np.frombuffer(words.ids(text), "<u2").tolist()
+        assert got == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_mix_meets_its_targets(spark):
