@@ -8,12 +8,14 @@ overlap is at least SIMILARITY of their union.
   random for each bin but alike for all texts (optimal densification).
 - Bands of ROWS bins are bucket keys. Similar texts share a bucket with near certainty.
 - In each bucket every member is paired with one centre only, so the pairs grow with the
-  members, not with their square. Each bucket has its own random centre.
+  members, not with their square. The centre comes first in one random order of all texts, so
+  the buckets of a family of texts mostly share theirs.
 - Texts with equal sets are merged first, and each pair is confirmed on the full sets.
 - Where many texts share a long passage, the centre may be similar to neither of two
   similar texts. What the centres leave apart is therefore settled exactly: two similar
-  texts always share one of their rarest shingles, so all texts of different groups that
-  do are compared (a prefix filter). No similar pair stays apart by chance.
+  texts always share one of their rarest shingles (a prefix filter). One text speaks for each
+  group that shares a shingle, as long as that joins groups; then all texts of groups that are
+  still apart are compared. No similar pair stays apart by chance.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.llm.batches import bound_batches
 from sheaf.llm.components import connected_components
 from sheaf.llm.id_filter import maybe_among
 from sheaf.llm.shingles import lower_words, mix, word_shingles
+from sheaf.llm.words import quoted
 from sheaf.session import cut_lineage
 from sheaf.sources.tables import read_table
 
@@ -85,21 +89,17 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def star_pairs(texts: DataFrame) -> DataFrame:
-    """Candidate pairs ``a < b`` from ``doc_id, root, buckets``: each bucket's centre with its members.
-
-    Texts with the same ``root`` are known to belong together and form no pair.
-    """
-    members = texts.select("doc_id", "root", F.explode("buckets").alias("bucket"))
-    rank = F.xxhash64("doc_id", "bucket")
+    """Candidate pairs ``a < b`` from ``doc_id, buckets``: each bucket's centre with its members."""
+    members = texts.select("doc_id", F.explode("buckets").alias("bucket"))
     centres = (
         members.groupBy("bucket")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(rank, "doc_id", "root")).alias("centre"))
-        .filter("low != high")
-        .select("bucket", F.col("centre.doc_id").alias("centre"), F.col("centre.root").alias("centre_root"))
+        .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"))
+        .filter("n > 1")
+        .select("bucket", "centre")
     )
     return (
         members.join(centres, "bucket")
-        .filter("root != centre_root")
+        .filter("doc_id != centre")
         .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         .distinct()
     )
@@ -157,12 +157,8 @@ def rarest_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(first, "id long, size long, rarest array<long>")
 
 
-def rare_pairs(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """All pairs ``a < b`` of texts with different ``root`` that may be similar.
-
-    If the first shared shingle is at place i of one text and j of another, they share at
-    most ``size - i`` and ``size - j``; pairs for which that is too little are left out.
-    """
+def rare_members(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, root, size, place, shingle``: texts that share one of their rarest shingles across groups."""
     rarest = rarest_shingles(docs.filter(maybe_among(docs["doc_id"], grouped, "doc_id")), shingle_words)
     members = cut_lineage(
         grouped.select("doc_id", "root").join(rarest, F.col("doc_id") == F.col("id")).select("doc_id", "root", "size", "rarest"),
@@ -170,13 +166,36 @@ def rare_pairs(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataF
     ).select("doc_id", "root", "size", F.posexplode("rarest").alias("place", "shingle"))
     # The smaller text of a pair has the shared shingle in its first ninth, at SIMILARITY 80.
     early = (100 + SIMILARITY) * (F.col("size") - F.col("place")) >= 2 * SIMILARITY * F.col("size")
-    shared = (
-        members.groupBy("shingle")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"), F.min_by("root", F.xxhash64("doc_id", "shingle")).alias("main"))
-        .filter("low != high and early")
-        .select("shingle", "main")
+    shared = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"))
+    return members.join(shared.filter("low != high and early").select("shingle"), "shingle")
+
+
+def group_pairs(members: DataFrame) -> DataFrame:
+    """One pair ``a < b`` for each shingle and group that has it: its first text with that of the first group.
+
+    Texts come in one random order, so the same ones speak for a group under most shingles.
+    """
+    first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).alias("first")
+    groups = members.groupBy("shingle", "root").agg(first)
+    centres = groups.groupBy("shingle").agg(F.min("first").alias("centre"))
+    return (
+        groups.join(centres, "shingle")
+        .filter("first.doc_id != centre.doc_id")
+        .select(F.least("first.doc_id", "centre.doc_id").alias("a"), F.greatest("first.doc_id", "centre.doc_id").alias("b"))
+        .distinct()
     )
-    held = cut_lineage(members.join(shared, "shingle"), "shared")
+
+
+def rare_pairs(members: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` of texts with different ``root`` that may be similar.
+
+    If the first shared shingle is at place i of one text and j of another, they share at
+    most ``size - i`` and ``size - j``; pairs for which that is too little are left out.
+    """
+    main = members.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("root", F.xxhash64("doc_id", "shingle")).alias("main")
+    )
+    held = cut_lineage(members.join(main.filter("low != high").select("shingle", "main"), "shingle"), "shared")
     # One text of each pair is outside the group that a random member belongs to.
     one = held.select("shingle", *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "root", "size", "place")))
     other = held.filter("root != main").drop("main")
@@ -191,19 +210,30 @@ def rare_pairs(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataF
     )
 
 
+def with_roots(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``texts`` with the ``root`` that ``roots`` (``id, root``) gives them, by default themselves."""
+    return texts.join(roots, F.col("doc_id") == F.col("id"), "left").select(*texts.columns, F.coalesce("root", "doc_id").alias("root"))
+
+
 def similar_texts(texts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """Links ``a, b`` that join all similar texts of ``texts`` (``doc_id, buckets``) into groups.
 
     Centres join most texts cheaply; the exact search then compares what is still apart.
     """
-    alone = texts.withColumn("root", F.col("doc_id"))
-    tried = cut_lineage(likely(star_pairs(alone), texts), "pairs")
-    links = cut_lineage(confirmed(tried, docs, shingle_words), "similar")
-    roots = connected_components(links)
-    grouped = texts.join(roots, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
-    pairs = rare_pairs(cut_lineage(grouped, "grouped"), docs, shingle_words).join(tried, ["a", "b"], "left_anti")
-    found = confirmed(cut_lineage(pairs, "pairs"), docs, shingle_words)
-    return roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(cut_lineage(found, "similar"))
+    tried = cut_lineage(likely(star_pairs(texts), texts), "pairs")
+    roots = connected_components(cut_lineage(confirmed(tried, docs, shingle_words), "similar"))
+    members = cut_lineage(rare_members(cut_lineage(with_roots(texts.select("doc_id"), roots), "grouped"), docs, shingle_words), "members")
+    while True:
+        pairs = cut_lineage(group_pairs(members).join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
+        tried = tried.unionByName(pairs)
+        if found.isEmpty():
+            break
+        roots = connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(found))
+        members = cut_lineage(with_roots(members.drop("root"), roots), "members")
+    pairs = cut_lineage(rare_pairs(members).join(tried, ["a", "b"], "left_anti"), "pairs")
+    found = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
+    return roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(found)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -248,6 +278,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     ``doc_id`` are linked with nothing. Rows repeated under one ``doc_id`` count as one
     document.
     """
+    bound_batches(docs.sparkSession)
     rows = cut_lineage(sketches(docs, shingle_words), "sketches")
     with_id = rows.filter("doc_id is not null and digest is not null")
     # Equal sets: one text stands for all of them.
@@ -267,10 +298,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, columns unchanged."""
+    """``docs`` with one document of each group of near-duplicates, columns unchanged.
+
+    The smallest ``doc_id`` of a group stays. Texts without words, missing ones and rows without
+    ``doc_id`` all stay, and so do rows repeated under the ``doc_id`` that stays. An empty table
+    stays empty.
+    """
     groups = near_duplicates(docs, shingle_words)
     dropped = cut_lineage(groups.filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    packed = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("doc"))
     return packed.join(dropped, F.col("doc.doc_id") == F.col("dropped_id"), "left_anti").select("doc.*")
 
 
