@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.llm.words import ascii_lower
+from sheaf.llm.words import ascii_lower, quoted
 from sheaf.session import cut_lineage
 from sheaf.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     digest = text_digest(F.col("text"))
     rows = cut_lineage(docs.select(digest.alias("digest"), F.struct("doc_id").alias("rank")), "digests")
     winners = cut_lineage(frequent_winners(rows), "frequent")
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), digest.alias("digest"))
+    packed = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("doc"), digest.alias("digest"))
     candidates = (
         packed.join(F.broadcast(winners), "digest", "left")
         .filter(F.col("winner").isNull() | (F.struct("doc.doc_id") == F.col("winner")))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.llm.words import word_count
+from sheaf.llm.words import quoted, word_count
 from sheaf.session import cut_lineage
 from sheaf.sources.tables import read_table
 
@@ -95,11 +95,15 @@ def document_shares(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged."""
+    """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged.
+
+    Sources without words, so also missing and empty texts alone, aren't taken. Repeated rows are
+    each repeated alike. An empty table stays empty.
+    """
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
     targets = cut_lineage(source_targets(sizes), "targets").select(F.col("source").alias("from_source"), "rate")
     packed = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), coin(F.col("doc_id"), F.col("text")).alias("toss")
+        F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("doc"), coin(F.col("doc_id"), F.col("text")).alias("toss")
     )
     return (
         packed.join(targets, F.col("doc.source").eqNullSafe(F.col("from_source")))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.llm.batches import bound_batches
 from sheaf.llm.words import SPACES, utf8
 from sheaf.sources.tables import read_table
 
@@ -138,6 +139,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     Both are drawn by a hash of ``doc_id``, outside the held-out third.
     """
 
+    bound_batches(docs.sparkSession)
+
     def drawn(ids: DataFrame) -> DataFrame:
         ids = ids.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
         return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -183,7 +186,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the model takes as good, columns unchanged."""
+    """The rows of ``docs`` that the model takes as good, columns unchanged.
+
+    Missing and empty texts are judged like any other style, repeated rows alike. An empty table
+    stays empty.
+    """
     return docs.filter(scorer(learn(docs, labels))(docs["text"]) >= 0.5)
 
 

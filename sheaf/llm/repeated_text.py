@@ -1,12 +1,10 @@
 """Removing passages that occur more than once in a corpus, to the byte.
 
-A byte goes if it lies in a string of LENGTH bytes that also starts anywhere else. The
-search is prefix doubling, as for a suffix array: Spark sorts positions by the rank of
-their next bytes and drops those whose rank is unique, then ranks the others anew with
-the bytes at a larger offset, until the prefixes reach LENGTH.
+A byte goes if it lies in a string of LENGTH bytes that also starts anywhere else.
 
-Ranking every position would move many times the corpus, so neighbouring positions are
-sorted together, as one cell, for as long as their answer is the same:
+Ranking every position by growing prefixes, as a suffix array does, would move many times the
+corpus. Instead, fingerprints of strings are grouped, and neighbouring strings are grouped
+together, as one cell, for as long as their answer is the same:
 
 - Equal strings choose equal places by any rule that looks at their own bytes alone.
   Each string is filed under its anchor: the place in its first half whose next bytes
@@ -17,7 +15,7 @@ sorted together, as one cell, for as long as their answer is the same:
 - Cells that agree in part lie at the ends of passages. They are split and sorted again,
   down to single strings. Equal cells are split once, for all.
 
-Ranks are 64-bit fingerprints of the bytes, so the rank at any offset is known at once.
+Ranks are 64-bit fingerprints of the bytes that a cell stands for.
 """
 
 from __future__ import annotations
@@ -220,4 +218,5 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.octet_length("kept").cast("long").alias("n_kept"),
     )

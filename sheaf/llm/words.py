@@ -31,3 +31,8 @@ def ascii_lower(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for a missing text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def quoted(column: str) -> str:
+    """The name of a column as a reference to it, also if it holds dots or back quotes."""
+    return "`" + column.replace("`", "``") + "`"

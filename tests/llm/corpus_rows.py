@@ -3,7 +3,7 @@
 import random
 
 # The extra columns have names that the operators use inside; they must not clash.
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, rank long, rate double, copies int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, rank long, rate double, copies int, `a.b` int"
 
 
 def sentence(rng, n):
@@ -23,7 +23,7 @@ def odd_texts():
 
 def documents(spark, texts, ids=None):
     ids = ids or range(10, 10 + len(texts))
-    rows = [(i, t, "en", None if k % 5 == 4 else f"s{k % 3}", 0, "d", 1, 0.5, 7) for k, (i, t) in enumerate(zip(ids, texts))]
+    rows = [(i, t, "en", None if k % 5 == 4 else f"s{k % 3}", 0, "d", 1, 0.5, 7, 8) for k, (i, t) in enumerate(zip(ids, texts))]
     return spark.createDataFrame(rows, SCHEMA)
 
 
