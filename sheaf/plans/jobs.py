@@ -22,6 +22,7 @@ from sheaf.operators import mapping as M
 from sheaf.operators import report as R
 from sheaf.operators.running import dense_positions
 from sheaf.plans import loading as LD
+from sheaf.plans import repeats, salvage
 from sheaf.session import cut_lineage, use_document_json_rules, work_path
 from sheaf.sources import csv_text, sinks
 from sheaf.sources.tables import read_table
@@ -400,3 +401,20 @@ def load_error_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_document_json_rules(spark)
     _, outcomes = LD.assess(_t(spark, tables_dir, "csv_files"), _t(spark, tables_dir, "csv_lines"))
     return LD.error_profile(outcomes)
+
+
+def undo_repeat_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed files, then remove the rows that repeated loads of equal files stored again."""
+    result = load_files(spark, tables_dir)
+    files, lines = _t(spark, tables_dir, "csv_files"), _t(spark, tables_dir, "csv_lines")
+    return repeats.undo_repeats(result.table, result.load_id, files, lines, result.outcomes)
+
+
+def salvage_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed files, then try every record that failed loads left out on its own.
+
+    Good records are appended to the users table, bad ones to a quarantine table.
+    """
+    result = load_files(spark, tables_dir)
+    files, lines = _t(spark, tables_dir, "csv_files"), _t(spark, tables_dir, "csv_lines")
+    return salvage.salvage_records(result.table, files, lines, result.outcomes, work_path(spark, "quarantine"))
