@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.text import effective_batch_size as _batch_size
-from sheaf.operators import catalog
+from sheaf.operators import catalog, csv_export
 from sheaf.operators import listing as L
 from sheaf.operators import mapping as M
 from sheaf.operators import report as R
@@ -105,6 +105,13 @@ def field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.field_catalog(_t(spark, tables_dir, "user_store"))
 
 
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored table as CSV files with dotted headers; each row's record, null where none can hold it."""
+    records = cut_lineage(csv_export.csv_records(_t(spark, tables_dir, "user_store")), "csv-records")
+    csv_export.write_csv(records, work_path(spark, "users-csv"))
+    return records
+
+
 def report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The age report exported as JSON records in band order, read back with positions."""
     folder = work_path(spark, "report-json")
