@@ -6,7 +6,8 @@ bad, corrected by the share of good ones among them. That share, the class prior
 estimated first, from how a rough model ranks good and unlabelled texts.
 
 Every whole text is reduced to a few style measures; the model is logistic in these and
-their products. It is fitted on a bounded sample and scores each row where it is read.
+their products. Its weights are fitted on a bounded sample, the class prior on all unlabelled
+texts, and each row is scored where it is read.
 """
 
 from __future__ import annotations
@@ -92,34 +93,44 @@ def minimise(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
     return weights
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good texts among mixed ones.
+def rough_cuts(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A good-against-mixed model, cuts of its score, and the share of good texts above each cut.
 
-    Among the texts that a good-against-mixed model ranks highest, nearly all mixed ones
-    are good, so there the two shares' ratio is the prior; the smallest ratio over all
-    cuts, with an allowance for few rows, is the best bound. One half of the rows fits the
-    model, the other half is ranked.
+    One half of the rows fits the model, the other half of the good ones is ranked.
     """
     weights = minimise(good[::2], mixed[::2], 0.0)
-    ranked_good = np.sort(good[1::2] @ weights)
-    ranked_mixed = np.sort(mixed[1::2] @ weights)
-    cuts = np.quantile(ranked_good, np.linspace(0.0, 0.9, 46))
-    of_good = 1 - np.searchsorted(ranked_good, cuts) / len(ranked_good)
-    of_mixed = 1 - np.searchsorted(ranked_mixed, cuts) / len(ranked_mixed)
-    allowance = np.sqrt(1 / len(ranked_good)) + np.sqrt(1 / len(ranked_mixed))
+    ranked = np.sort(good[1::2] @ weights)
+    cuts = np.quantile(ranked, np.linspace(0.0, 0.9, 46))
+    return weights, cuts, 1 - np.searchsorted(ranked, cuts) / len(ranked)
+
+
+def estimate_prior(of_good: np.ndarray, of_mixed: np.ndarray, n_good: int, n_mixed: int) -> float:
+    """Share of good texts among mixed ones, from both shares above the cuts of a rough model's score.
+
+    Among the texts that it ranks highest, nearly all mixed ones are good, so there the two
+    shares' ratio is the prior; the smallest ratio over all cuts, with an allowance for few
+    rows, is the best bound.
+    """
+    allowance = np.sqrt(1 / n_good) + np.sqrt(1 / n_mixed)
     best = int(np.argmin((of_mixed + allowance) / of_good))
     return float(np.clip(of_mixed[best] / of_good[best], 0.05, 0.98))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    """Model weights from the styles of good and of unlabelled texts.
+def shares_above(texts: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The share of ``texts`` (``text``) whose score is at least each cut, and their number. One row leaves a task."""
 
-    With fewer than two texts on either side nothing can be learned: all score 0.5.
-    """
-    good, mixed = expand(good), expand(mixed)
-    if min(len(good), len(mixed)) < 2:
-        return np.zeros(good.shape[1])
-    return minimise(good, mixed, estimate_prior(good, mixed))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        above, n = np.zeros(len(cuts), "int64"), 0
+        for batch in batches:
+            if len(batch):
+                scores = np.sort(expand(np.array([style(t) for t in batch["text"]])) @ weights)
+                above += len(scores) - np.searchsorted(scores, cuts)
+                n += len(scores)
+        yield pd.DataFrame({"at": np.arange(len(cuts) + 1), "n": [*above, n]})
+
+    counts = texts.select("text").mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at")
+    *above, n = [row.n for row in counts.collect()]
+    return np.array(above) / max(1, n), max(1, n)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -135,6 +146,9 @@ def _styles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit the model on at most ``sample_rows`` good and ``sample_rows`` unlabelled documents.
 
+    The share of good ones among the unlabelled is estimated from all of these outside the held-out
+    third. With fewer than two texts on either side nothing can be learned: all score 0.5.
+
     Good ones have ``labels.quality`` 1; documents without a row in ``labels`` are unlabelled.
     Both are drawn by a hash of ``doc_id``, outside the held-out third.
     """
@@ -160,7 +174,13 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     order = np.lexsort(styles.T)  # the order of arrival must not change the fit
     mixing = np.random.default_rng(7).permutation(len(order))
     styles, is_good = styles[order][mixing], is_good[order][mixing]
-    return fit(styles[is_good], styles[~is_good])
+    good, mixed = expand(styles[is_good]), expand(styles[~is_good])
+    if min(len(good), len(mixed)) < 2:
+        return np.zeros(good.shape[1])
+    weights, cuts, of_good = rough_cuts(good, mixed)
+    unlabelled = docs.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id"), "doc_id", "left_anti")
+    of_mixed, n_mixed = shares_above(unlabelled, weights, cuts)
+    return minimise(good, mixed, estimate_prior(of_good, of_mixed, len(good) // 2, n_mixed))
 
 
 def scorer(weights: np.ndarray):

@@ -3,17 +3,21 @@
 Fixed limits suit one kind of text. Here every document is measured once, the
 measures of documents that pass the base rules go into mergeable quantile sketches
 per (language, source), and each stratum's limits are read from its sketch: the
-upper quartile plus a multiple of the spread. Small strata use the merged sketch of
-their language. The limits are joined back and applied.
+upper quartile plus a multiple of the spread. They are blended with those of the whole
+language, whose weight fades as the stratum grows. The limits are joined back and applied.
+
+A sketch counts values in steps of a fixed ratio. Counts merge in any order, so every run gives
+the same limits, and quantiles are right to within one step.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf.llm.words import SPACES, utf8
@@ -33,7 +37,8 @@ RATES = {
     "repeat_rate": ("n_repeat_words / n_words", 0.2),
 }
 SPREADS = 6.0
-SMALL_STRATUM = 200
+OWN_WEIGHT_ROWS = 200  # with this many documents a stratum's own limits count half
+STEP = 1.01  # ratio between neighbouring steps of a sketch
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -76,30 +81,44 @@ def base_failed() -> Column:
     )
 
 
+def sketched(measured: DataFrame) -> DataFrame:
+    """``lang, source, rate, step, n``: how many documents have each rate at each step.
+
+    A step stands for the values up to ``STEP`` to its power; step null is a rate of 0.
+    """
+    rates = F.array(
+        *(F.struct(F.lit(name).alias("rate"), F.ceil(F.log(F.expr(f"nullif({rate}, 0)")) / math.log(STEP)).alias("step"))
+          for name, (rate, _) in RATES.items())
+    )
+    return measured.select("lang", "source", F.inline(rates)).groupBy("lang", "source", "rate", "step").agg(F.count("*").alias("n"))
+
+
+def upper_limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """``limit`` of each rate, and the ``rows`` behind it, for each value of ``keys``."""
+    values = sketches.groupBy(*keys, "rate", "step").agg(F.sum("n").alias("n"))
+    of_rate = Window.partitionBy(*keys, "rate")
+    upto = F.sum("n").over(of_rate.orderBy(F.col("step").asc_nulls_first()))
+    value = F.coalesce(F.pow(F.lit(STEP), F.col("step")), F.lit(0.0))
+    placed = values.select(*keys, "rate", "n", upto.alias("upto"), F.sum("n").over(of_rate).alias("all"), value.alias("value"))
+    middle, upper = (F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("value"))) for q in (0.5, 0.75))
+    least = F.element_at(F.create_map(*(F.lit(x) for name, (_, least) in RATES.items() for x in (name, least))), F.col("rate"))
+    found = placed.groupBy(*keys, "rate").agg(middle.alias("middle"), upper.alias("upper"), F.sum("n").alias("rows"))
+    return found.select(*keys, "rate", "rows", (F.col("upper") + F.greatest(least, SPREADS * (F.col("upper") - F.col("middle")))).alias("limit"))
+
+
 def stratum_limits(measured: DataFrame) -> DataFrame:
     """One row per (lang, source): the upper limit of each rate, from mergeable sketches."""
-    passed = measured.filter(~base_failed())
-    strata = cut_lineage(
-        passed.groupBy("lang", "source").agg(
-            F.count("*").alias("rows"),
-            *[F.kll_sketch_agg_double(F.expr(rate)).alias(name) for name, (rate, _) in RATES.items()],
-        ),
-        "sketches",
+    sketches = cut_lineage(sketched(measured.filter(~base_failed())), "sketches")
+    languages = upper_limits(sketches, ["lang"]).select(
+        F.col("lang").alias("of_lang"), F.col("rate").alias("of_rate"), F.col("limit").alias("common")
     )
-    languages = strata.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(name).alias(f"{name}_all") for name in RATES]
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("rate") == F.col("of_rate"))
+    own = F.col("rows") / (F.col("rows") + OWN_WEIGHT_ROWS)
+    blended = upper_limits(sketches, ["lang", "source"]).join(languages, same).withColumn(
+        "limit", own * F.col("limit") + (1 - own) * F.col("common")
     )
-    own = F.col("rows") >= SMALL_STRATUM
-
-    def limit(name: str, least: float) -> Column:
-        sketch = F.when(own, F.col(name)).otherwise(F.col(f"{name}_all"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return (upper + F.greatest(F.lit(least), SPREADS * (upper - middle))).alias(f"{name}_limit")
-
-    return strata.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        F.col("lang").alias("of_lang"),
-        F.col("source").alias("of_source"),
-        *[limit(name, least) for name, (_, least) in RATES.items()],
+    return blended.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(
+        *(F.max(F.when(F.col("rate") == name, F.col("limit"))).alias(f"{name}_limit") for name in RATES)
     )
 
 
@@ -108,7 +127,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept``. A missing text has no words and fails the base rules. Missing
-    languages and sources are strata of their own. Other columns are ignored.
+    languages and sources are strata of their own. Repeated rows are judged alike and count each. An
+    empty table gives no rows. Other columns are ignored.
     """
     measured = cut_lineage(
         docs.select("doc_id", "lang", "source", "text").mapInPandas(
