@@ -178,7 +178,8 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.constraint_violations(_records(spark, tables_dir))
 
 
-def _valid_dotted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_dotted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users rows of the dotted records that have no error, with their ``record_id``."""
     mapped = M.map_dotted_records(_records(spark, tables_dir))
     return mapped.where(F.col("error").isNull()).drop("error")
 
@@ -191,14 +192,14 @@ def _new_ids(keys: DataFrame, table: UsersTable) -> DataFrame:
 
 def _numbered_dotted_rows(spark: SparkSession, tables_dir: str, table: UsersTable) -> DataFrame:
     """Valid dotted records with their new ids. Only the keys are ordered."""
-    rows = cut_lineage(_valid_dotted_rows(spark, tables_dir), "mapped")
+    rows = cut_lineage(valid_dotted_rows(spark, tables_dir), "mapped")
     return rows.join(_new_ids(rows.select("record_id"), table), "record_id")
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids the valid dotted records get, continuing after the highest stored id."""
     table = UsersTable(spark, work_path(spark, "users"), earlier=_t(spark, tables_dir, "user_store")).create()
-    keys = cut_lineage(_valid_dotted_rows(spark, tables_dir).select("record_id"), "keys")
+    keys = cut_lineage(valid_dotted_rows(spark, tables_dir).select("record_id"), "keys")
     return _new_ids(keys, table)
 
 
@@ -226,7 +227,7 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def jdbc_append(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
     """Write the valid dotted records to a database table in batches of 1000 and read them back."""
-    rows = _valid_dotted_rows(spark, tables_dir)
+    rows = valid_dotted_rows(spark, tables_dir)
     out = sinks.jdbc_round_trip(spark, rows, work_path(spark, "jdbc"), url=url, batch_size=1000)
     return out.select("record_id", "name", "age", "address", "additional_info")
 

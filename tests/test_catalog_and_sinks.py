@@ -85,3 +85,16 @@ def test_database_keeps_the_batches_around_a_failed_one(spark, tmp_path):
         sinks.jdbc_append(rows, url, "PEOPLE", batch_size=5)
     batches = Counter(r.record_id // 5 for r in sinks.jdbc_read(spark, url, "PEOPLE", rows_per_task=7).collect())
     assert batches[0] == 5 and 39 not in batches and set(batches.values()) == {5}
+
+
+def test_batches_sent_again_add_no_row_twice(spark, tmp_path):
+    target = sinks.StagedAppend(spark, sinks.embedded_database_url(str(tmp_path)), "PEOPLE").create()
+    rows = spark.range(50).selectExpr("id AS record_id", "'p' AS name", "1 AS age", "'{}' AS address", "CAST(null AS string) AS additional_info")
+    batches = sinks.in_batches(rows, 7)
+    target.send(batches, 7)
+    target.send(batches.filter("batch < 3"), 7)
+    assert target.publish() == 50
+    target.send(batches.filter("batch > 5"), 7)
+    assert target.publish() == 0
+    stored = sinks.jdbc_read(spark, target.url, "PEOPLE").collect()
+    assert sorted(r.record_id for r in stored) == list(range(50)) and len({r.id for r in stored}) == 50
