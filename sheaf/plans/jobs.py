@@ -407,7 +407,7 @@ def ingest_csv(spark: SparkSession, tables_dir: str, file_id: int = 1) -> DataFr
 def load_error_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads of the landed files grouped by outcome: files, records read, rows stored and rows lost."""
     use_document_json_rules(spark)
-    _, outcomes = LD.assess(_t(spark, tables_dir, "csv_files"), _t(spark, tables_dir, "csv_lines"))
+    _, outcomes, _ = LD.assess(_t(spark, tables_dir, "csv_files"), _t(spark, tables_dir, "csv_lines"))
     return LD.error_profile(outcomes)
 
 

@@ -73,8 +73,16 @@ def file_records(files: DataFrame, lines: DataFrame, chunk_lines: int = csv_text
     return csv_text.records(lines, chunk_lines, files)
 
 
+def record_chunks(records: DataFrame) -> DataFrame:
+    """``file_id, chunk`` of every piece of a file that ``records`` lie in, as a small written table."""
+    return cut_lineage(records.select("file_id", "chunk").distinct(), "chunks")
+
+
 def per_chunk(per_file: DataFrame, records: DataFrame) -> DataFrame:
-    """``per_file`` with one row for each chunk that a file's ``records`` lie in."""
+    """``per_file`` with one row for each chunk that a file's ``records`` lie in.
+
+    Where several tables are joined to the same records, pass their :func:`record_chunks` instead.
+    """
     return records.select("file_id", "chunk").distinct().join(per_file, "file_id")
 
 
@@ -192,32 +200,40 @@ def file_plan(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def scanned_records(records: DataFrame, plan: DataFrame) -> DataFrame:
+def scanned_records(records: DataFrame, plan: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
     """Data records up to and including each file's first malformed one.
 
     ``file_id, chunk, record_no, line_no, malformed, reason, fields`` (fields null when
     malformed) and the file's :data:`LAYOUT_COLUMNS`. ``reason`` is ``quote`` or
-    ``field_count`` for malformed records.
+    ``field_count`` for malformed records. ``chunks`` are the :func:`record_chunks`, if known.
     """
-    layout = per_chunk(plan.select("file_id", *LAYOUT_COLUMNS), records)
-    data = records.where(F.col("record_index") > 0).join(layout, ["file_id", "chunk"])
-    same_width = F.size("fields").eqNullSafe(F.col("width"))
-    reason = F.when(~F.col("quote_ok"), F.lit("quote")).when(~same_width, F.lit("field_count"))
-    data = data.select(
-        "file_id",
-        "chunk",
-        F.col("record_index").alias("record_no"),
-        "line_no",
-        reason.isNotNull().alias("malformed"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.col("fields")).alias("fields"),
-        *LAYOUT_COLUMNS,
+    chunks = record_chunks(records) if chunks is None else chunks
+    data = records.where(F.col("record_index") > 0)
+    same_width = F.col("quote_ok") & F.col("n_fields").eqNullSafe(F.col("width"))
+    # The first malformed records are found without reading any fields.
+    widths = per_chunk(plan.select("file_id", "width"), chunks)
+    first = (
+        data.select("file_id", "chunk", "record_index", "quote_ok", "n_fields")
+        .join(widths, ["file_id", "chunk"])
+        .where(~same_width)
+        .groupBy("file_id")
+        .agg(F.min("record_index").alias("_last"))
     )
-    first = data.where("malformed").groupBy("file_id").agg(F.min("record_no").alias("_first_malformed"))
+    layout = per_chunk(plan.select("file_id", *LAYOUT_COLUMNS).join(first, "file_id", "left"), chunks)
+    reason = F.when(~F.col("quote_ok"), F.lit("quote")).when(~same_width, F.lit("field_count"))
     return (
-        data.join(per_chunk(first, records), ["file_id", "chunk"], "left")
-        .where(F.col("_first_malformed").isNull() | (F.col("record_no") <= F.col("_first_malformed")))
-        .drop("_first_malformed")
+        data.join(layout, ["file_id", "chunk"])
+        .where(F.col("_last").isNull() | (F.col("record_index") <= F.col("_last")))
+        .select(
+            "file_id",
+            "chunk",
+            F.col("record_index").alias("record_no"),
+            "line_no",
+            reason.isNotNull().alias("malformed"),
+            reason.alias("reason"),
+            F.when(reason.isNull(), F.col("fields")).alias("fields"),
+            *LAYOUT_COLUMNS,
+        )
     )
 
 
@@ -284,7 +300,9 @@ def with_id_offsets(outcomes: DataFrame) -> DataFrame:
     return running_sums_before(outcomes, ["arrived_at", "file_id"], ["stored"])
 
 
-def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Column) -> DataFrame:
+def stored_rows(
+    validated: DataFrame, outcomes: DataFrame, first_id: int | Column, chunks: DataFrame | None = None
+) -> DataFrame:
     """The rows the loads append, with ids from ``first_id`` on in load and record order.
 
     ``outcomes`` must carry ``stored_before`` (:func:`with_id_offsets`). Columns:
@@ -293,7 +311,7 @@ def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Colum
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
     o = outcomes.where(F.col("stored") > 0).select("file_id", "stored", "stored_before")
     return (
-        validated.join(per_chunk(o, validated), ["file_id", "chunk"])
+        validated.join(per_chunk(o, validated if chunks is None else chunks), ["file_id", "chunk"])
         .where(F.col("record_no") <= F.col("stored"))
         .select(
             "file_id",
@@ -310,17 +328,19 @@ def stored_rows(validated: DataFrame, outcomes: DataFrame, first_id: int | Colum
 
 def assess(
     files: DataFrame, lines: DataFrame, chunk_lines: int = csv_text.DEFAULT_CHUNK_LINES
-) -> tuple[DataFrame, DataFrame]:
-    """Read, check and map the files without storing anything: ``(validated, outcomes)``.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read, check and map the files without storing anything: ``(validated, outcomes, chunks)``.
 
     ``validated`` holds :data:`VALIDATED_COLUMNS`; ``outcomes`` one row per file
-    (see :func:`load_outcomes`) with ``stored_before``. Each is a written table.
+    (see :func:`load_outcomes`) with ``stored_before``; ``chunks`` are the :func:`record_chunks`.
+    Each is a written table.
     """
     records = cut_lineage(file_records(files, lines, chunk_lines))
     plan = cut_lineage(file_plan(files, records))
-    validated = cut_lineage(validated_records(scanned_records(records, plan)))
+    chunks = record_chunks(records)
+    validated = cut_lineage(validated_records(scanned_records(records, plan, chunks)))
     outcomes = cut_lineage(load_outcomes(plan, validated))
-    return validated, with_id_offsets(outcomes)
+    return validated, with_id_offsets(outcomes), chunks
 
 
 def error_profile(outcomes: DataFrame) -> DataFrame:
@@ -356,9 +376,9 @@ def load(
     stored, first_bad, error, stored_before``) and the stored rows (``file_id,
     record_no, line_no, id, name, age, address, additional_info``) read back.
     """
-    validated, outcomes = assess(files, lines, chunk_lines)
+    validated, outcomes, chunks = assess(files, lines, chunk_lines)
     first_id = table.max_id(excluding_load=load_id) + 1
-    rows = stored_rows(validated, outcomes, first_id)
+    rows = stored_rows(validated, outcomes, first_id, chunks)
     table.append(
         rows.withColumnsRenamed(
             {"file_id": "source_file_id", "record_no": "source_record_no", "line_no": "source_line_no"}

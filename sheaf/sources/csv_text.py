@@ -3,7 +3,7 @@
 Input: one row per physical line, ``file_id, line_no, text`` (line end removed).
 Output: one row per record (header included), ``file_id, record_index`` (0 is the
 header), ``line_no`` (the record's first line), ``chunk`` (the piece of the file that line
-lies in), ``fields`` (null when the record's quoting is broken) and ``quote_ok``.
+lies in), ``fields`` (null when the record's quoting is broken), ``n_fields`` and ``quote_ok``.
 
 Dialect: comma-separated; a cell in double quotes may hold commas, line breaks and
 doubled quotes (one quote); spaces and tabs around a cell are dropped, but not inside
@@ -131,13 +131,15 @@ def is_whole(text: Column) -> Column:
 
 
 def _with_fields(found: DataFrame, chunk_lines: int) -> DataFrame:
-    return found.select(
+    fields = F.when(F.col("quote_ok"), split_fields(F.col("record")))
+    return found.withColumn("fields", fields).select(
         "file_id",
         "record_index",
         "line_no",
         chunk_of(F.col("line_no"), chunk_lines).alias("chunk"),
         "quote_ok",
-        F.when(F.col("quote_ok"), split_fields(F.col("record"))).alias("fields"),
+        "fields",
+        F.size("fields").alias("n_fields"),
     )
 
 
