@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.llm.batches import bound_batches
@@ -170,17 +170,30 @@ def rare_members(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> Dat
     return members.join(shared.filter("low != high and early").select("shingle"), "shingle")
 
 
+def may_be_similar(one: str, other: str) -> Column:
+    """Whether two texts can still share enough if a shingle at ``place`` is the first that they share.
+
+    The arguments stand before the names of each text's columns ``size`` and ``place``.
+    """
+    enough = SIMILARITY * (F.col(f"{one}size") + F.col(f"{other}size"))
+    return ((100 + SIMILARITY) * (F.col(f"{one}size") - F.col(f"{one}place")) >= enough) & (
+        (100 + SIMILARITY) * (F.col(f"{other}size") - F.col(f"{other}place")) >= enough
+    )
+
+
 def group_pairs(members: DataFrame) -> DataFrame:
-    """One pair ``a < b`` for each shingle and group that has it: its first text with that of the first group.
+    """At most one pair ``a < b`` for each shingle and group that has it: its first text with that of the first group.
 
-    Texts come in one random order, so the same ones speak for a group under most shingles.
+    Texts come in one random order, so the same ones speak for a group under most shingles. Pairs
+    that can't be similar are left out, as in :func:`rare_pairs`.
     """
-    first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).alias("first")
+    first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "size", "place")).alias("first")
     groups = members.groupBy("shingle", "root").agg(first)
     centres = groups.groupBy("shingle").agg(F.min("first").alias("centre"))
     return (
         groups.join(centres, "shingle")
         .filter("first.doc_id != centre.doc_id")
+        .filter(may_be_similar("first.", "centre."))
         .select(F.least("first.doc_id", "centre.doc_id").alias("a"), F.greatest("first.doc_id", "centre.doc_id").alias("b"))
         .distinct()
     )
@@ -197,15 +210,13 @@ def rare_pairs(members: DataFrame) -> DataFrame:
     )
     held = cut_lineage(members.join(main.filter("low != high").select("shingle", "main"), "shingle"), "shared")
     # One text of each pair is outside the group that a random member belongs to.
-    one = held.select("shingle", *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "root", "size", "place")))
+    one = held.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "size", "place")))
     other = held.filter("root != main").drop("main")
-    enough = SIMILARITY * (F.col("size") + F.col("size_1"))
     return (
         one.join(other, "shingle")
-        .filter(F.col("root") != F.col("root_1"))
-        .filter((100 + SIMILARITY) * (F.col("size") - F.col("place")) >= enough)
-        .filter((100 + SIMILARITY) * (F.col("size_1") - F.col("place_1")) >= enough)
-        .select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b"))
+        .filter("root != other_root")
+        .filter(may_be_similar("", "other_"))
+        .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
         .distinct()
     )
 
