@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sheaf.llm.batches import bound_batches
 from sheaf.llm.components import connected_components
 from sheaf.llm.id_filter import maybe_among
-from sheaf.llm.shingles import lower_words, mix, word_shingles
+from sheaf.llm.shingles import lower_words, mix, n_common, word_shingles
 from sheaf.llm.words import quoted
 from sheaf.session import cut_lineage
 from sheaf.sources.tables import read_table
@@ -42,31 +42,49 @@ SIMILARITY = 80  # percent
 BANDS, ROWS = 44, 6
 BINS = BANDS * ROWS
 SHARED_BUCKETS = 2  # fewer are mostly chance; such pairs are left to the exact search
+BIT_LONGS = 32  # a power of two
 COMMON_SHINGLES = 1 << 18  # shingles whose frequency is known when others are ranked
 
 
 @lru_cache(maxsize=1)
 def donor_order() -> np.ndarray:
-    """For each bin a random order of all bins; an empty bin takes the first filled one."""
+    """For each bin all bins in a random order; an empty bin takes the value of the first filled one."""
     cells = np.arange(1, BINS * BINS + 1, dtype="uint64").reshape(BINS, BINS)
-    return mix(cells * np.uint64(0xD1B54A32D192ED03))
+    return np.argsort(mix(cells * np.uint64(0xD1B54A32D192ED03)), axis=1)
+
+
+def donors(filled: np.ndarray, empty: np.ndarray, among: int) -> np.ndarray:
+    """The bin that each ``empty`` one takes its value from; only the first ``among`` are tried at first."""
+    order = donor_order()[empty, :among]
+    found = order[np.arange(len(empty)), filled[order].argmax(axis=1)]
+    missed = ~filled[found]
+    if missed.any():
+        found[missed] = donors(filled, empty[missed], BINS)
+    return found
 
 
 def bucket_keys(shingles: np.ndarray) -> np.ndarray:
     """One bucket key per band for a sorted, non-empty set of shingle hashes."""
-    bins = ((shingles >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
-    filled, first = np.unique(bins, return_index=True)
-    sketch = np.empty(BINS, "uint64")
-    sketch[filled] = shingles[first]
-    if len(filled) < BINS:
-        empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-        order = donor_order()[empty][:, filled.astype("int64")]
-        sketch[empty] = shingles[first[np.argmin(order, axis=1)]]
+    bins = (((shingles >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)).astype("int64")
+    every = np.arange(BINS)
+    first = np.minimum(np.searchsorted(bins, every), len(bins) - 1)
+    sketch = shingles[first]
+    filled = bins[first] == every
+    empty = np.flatnonzero(~filled)
+    if len(empty):
+        sketch[empty] = sketch[donors(filled, empty, 16)]
     place = np.arange(1, ROWS + 1, dtype="uint64") * np.uint64(2) + np.uint64(1)
     bands = mix((mix(sketch).reshape(BANDS, ROWS) * place).sum(axis=1, dtype="uint64"))
     return mix(bands + np.arange(BANDS, dtype="uint64")).view("int64")
 
 
+def set_bits(shingles: np.ndarray) -> np.ndarray:
+    """BIT_LONGS long words in which each shingle sets one bit."""
+    bits = np.zeros(BIT_LONGS * 64, "bool")
+    bits[(shingles & np.uint64(BIT_LONGS * 64 - 1)).astype("int64")] = True
+    return np.packbits(bits).view("int64")
+
+
 def set_digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
@@ -131,7 +149,7 @@ def common_shingles(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def rarest_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``id, size, rarest`` of every text: of its ``size`` shingles the rarest, in rank order.
+    """``id, size, rarest, bits`` of every text: of its ``size`` shingles the rarest, in rank order, and :func:`set_bits`.
 
     A similar text shares at least SIMILARITY percent of them, so the first shared one is
     never further back than the rest.
@@ -151,19 +169,22 @@ def rarest_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     rank = np.where(known[at] == found, ranks[at], 0)
                 kept = len(found) * (100 - SIMILARITY) // 100 + 1
-                rows.append((doc_id, len(found), found[np.argsort(rank, kind="stable")[:kept]].view("int64")))
-            yield pd.DataFrame(rows, columns=["id", "size", "rarest"])
+                rarest = found[np.argsort(rank, kind="stable")[:kept]].view("int64")
+                rows.append((doc_id, len(found), rarest, set_bits(found)))
+            yield pd.DataFrame(rows, columns=["id", "size", "rarest", "bits"])
 
-    return docs.select("doc_id", "text").mapInPandas(first, "id long, size long, rarest array<long>")
+    return docs.select("doc_id", "text").mapInPandas(first, "id long, size long, rarest array<long>, bits array<long>")
 
 
-def rare_members(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, root, size, place, shingle``: texts that share one of their rarest shingles across groups."""
+def with_rarest(grouped: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, root, size, rarest, bits`` of the texts in ``grouped`` (``doc_id, root``)."""
     rarest = rarest_shingles(docs.filter(maybe_among(docs["doc_id"], grouped, "doc_id")), shingle_words)
-    members = cut_lineage(
-        grouped.select("doc_id", "root").join(rarest, F.col("doc_id") == F.col("id")).select("doc_id", "root", "size", "rarest"),
-        "rarest",
-    ).select("doc_id", "root", "size", F.posexplode("rarest").alias("place", "shingle"))
+    return grouped.join(rarest, F.col("doc_id") == F.col("id")).select("doc_id", "root", "size", "rarest", "bits")
+
+
+def rare_members(rare: DataFrame) -> DataFrame:
+    """``doc_id, root, size, place, shingle``: texts that share one of their rarest shingles across groups."""
+    members = rare.select("doc_id", "root", "size", F.posexplode("rarest").alias("place", "shingle"))
     # The smaller text of a pair has the shared shingle in its first ninth, at SIMILARITY 80.
     early = (100 + SIMILARITY) * (F.col("size") - F.col("place")) >= 2 * SIMILARITY * F.col("size")
     shared = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(early).alias("early"))
@@ -221,6 +242,24 @@ def rare_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def with_enough_bits(pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """The pairs that may still be similar by the bits of their sets.
+
+    Each bit that only one text has set stands for at least one shingle that the other lacks. This
+    rules out most texts that merely share a passage, without reading them.
+    """
+    of_a = rare.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a"))
+    of_b = rare.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"))
+
+    def most_common(size: str, bits: str, others: str) -> Column:
+        own = F.zip_with(bits, others, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.col(size) - F.aggregate(own, F.lit(0), lambda total, n: total + n)
+
+    common = F.least(most_common("size_a", "bits_a", "bits_b"), most_common("size_b", "bits_b", "bits_a"))
+    enough = (100 + SIMILARITY) * common >= SIMILARITY * (F.col("size_a") + F.col("size_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").filter(enough).select("a", "b").distinct()
+
+
 def with_roots(texts: DataFrame, roots: DataFrame) -> DataFrame:
     """``texts`` with the ``root`` that ``roots`` (``id, root``) gives them, by default themselves."""
     return texts.join(roots, F.col("doc_id") == F.col("id"), "left").select(*texts.columns, F.coalesce("root", "doc_id").alias("root"))
@@ -233,16 +272,18 @@ def similar_texts(texts: DataFrame, docs: DataFrame, shingle_words: int) -> Data
     """
     tried = cut_lineage(likely(star_pairs(texts), texts), "pairs")
     roots = connected_components(cut_lineage(confirmed(tried, docs, shingle_words), "similar"))
-    members = cut_lineage(rare_members(cut_lineage(with_roots(texts.select("doc_id"), roots), "grouped"), docs, shingle_words), "members")
+    grouped = cut_lineage(with_roots(texts.select("doc_id"), roots), "grouped")
+    rare = cut_lineage(with_rarest(grouped, docs, shingle_words), "rarest")
+    members = cut_lineage(rare_members(rare), "members")
     while True:
-        pairs = cut_lineage(group_pairs(members).join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = cut_lineage(with_enough_bits(group_pairs(members).join(tried, ["a", "b"], "left_anti"), rare), "pairs")
         found = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
         tried = tried.unionByName(pairs)
         if found.isEmpty():
             break
         roots = connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(found))
         members = cut_lineage(with_roots(members.drop("root"), roots), "members")
-    pairs = cut_lineage(rare_pairs(members).join(tried, ["a", "b"], "left_anti"), "pairs")
+    pairs = cut_lineage(with_enough_bits(rare_pairs(members).join(tried, ["a", "b"], "left_anti"), rare), "pairs")
     found = cut_lineage(confirmed(pairs, docs, shingle_words), "similar")
     return roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(found)
 
@@ -267,7 +308,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFram
             keep = []
             for a, text_a, b, text_b in zip(batch["a"], batch["text_a"], batch["b"], batch["text_b"]):
                 one, other = word_shingles(lower_words(text_b), shingle_words), shingles(a, text_a)
-                common = len(one) + len(other) - len(np.union1d(one, other))
+                common = n_common(one, other)
                 keep.append(100 * common >= SIMILARITY * (len(one) + len(other) - common))
             yield batch.loc[keep, ["a", "b"]]
 

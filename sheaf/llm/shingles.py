@@ -49,6 +49,21 @@ class Fingerprints:
         return mix((self.sums[stops] - self.sums[starts]) * self.down[starts])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. For arrays as short as a text, sorting beats numpy's own hashing."""
+    values = np.sort(values)
+    first = np.ones(len(values), "bool")
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
+def n_common(one: np.ndarray, other: np.ndarray) -> int:
+    """How many values two sorted sets share."""
+    both = np.concatenate((one, other))
+    both.sort(kind="stable")  # merges the two sorted halves
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def lower_words(text: str | None) -> list[bytes]:
     """Words of the text with A-Z lower-cased."""
     return utf8(text).lower().split()
@@ -69,4 +84,4 @@ def word_shingles(words: list[bytes], size: int) -> np.ndarray:
         ends = np.cumsum(lengths + 1) - 1
         starts = (ends - lengths)[: len(block) - size + 1]
         found.append(Fingerprints(b" ".join(block)).of(starts, ends[size - 1 :]))
-    return np.unique(np.concatenate(found))
+    return distinct(np.concatenate(found))
