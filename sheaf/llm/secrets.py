@@ -42,17 +42,22 @@ HEX_MAP = bytes(ord("x") if chr(b) in "0123456789abcdef" else ord(" ") for b in
 # A name, an assignment sign, then a quoted literal, another name, or a bare value. Between
 # name and value may stand a type, or the name that is really assigned (``else: a = "..."``).
 ASSIGNMENT = re.compile(
-    rb"""(?P<name>[A-Za-z_][\w.-]{0,99})["']?[ \t]*"""
+    rb"""(?P<name>[A-Za-z_][\w.-]{0,99})["']?\]?[ \t]*"""
     rb"""(?:[?!]?:[ \t]*(?P<type>&?(?:'\w+[ ])?[A-Za-z_\[][\w.-]{0,99}(?:\[[^\n="']{0,99}\]|<[^\n="']{0,99}>|\])?[?!]?"""
     rb"""(?:[ ]?\|[ ]?[\w.]{1,99}){0,9})(?:[ \t]+(?::=|=>|=(?!=)|:)|[:=](?=[ \t]*["']))|:=|=>|=|:)[ \t]*"""
-    rb"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"',;(){}\[\]]+))"""
+    rb'''(?:"""(?P<triple>(?:[^"\\]|\\[\s\S]|"(?!""))*)"""|'''
+    rb"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"',;(){}\[\]]+)(?P<lookup>[\[(])?))"""
 )
+DEFINITION = re.compile(rb"""#[ \t]*define[ \t]+(?P<name>[A-Za-z_]\w{0,99})[ \t]+"(?P<double>(?:[^"\\\n]|\\.)*)\"""")
 TYPES = {
     b"str", b"string", b"bytes", b"bytearray", b"char", b"text", b"int", b"float", b"number", b"bool", b"boolean",
     b"any", b"object", b"unknown",
 }
 CLASS_NAME = re.compile(rb"[A-Z]\w*[a-z]\w*\Z")
 NAME = re.compile(rb"[A-Za-z_][\w.]*\Z")
+# Names such as ``token_file`` and ``auth_url`` hold a place, if their value is one without credentials.
+PLACE_NAMES = {b"file", b"path", b"dir", b"url", b"uri", b"endpoint"}
+PLACE = re.compile(rb"(?:[a-z][a-z0-9+.-]*://[^@?]*|[.~]{0,2}/[\w./-]*)\Z")
 
 # How sensitive a name's parts make it; parts are split at case changes and separators.
 SENSITIVE = {
@@ -107,11 +112,15 @@ def assigned_literals(data: bytes) -> dict[tuple[int, int], set[bytes]]:
     """Byte span of every literal of the text, with all names that it reaches.
 
     A bare value that is itself an assigned name passes its literal on; a later
-    assignment to a name replaces the earlier one.
+    assignment to a name replaces the earlier one. Calls and lookups, as ``os.environ[...]``,
+    aren't literals.
     """
     held: dict[bytes, tuple[int, int]] = {}
     reached: dict[tuple[int, int], set[bytes]] = {}
     for m in ASSIGNMENT.finditer(data):
+        if m["lookup"]:
+            held.pop(m["name"], None)
+            continue
         kind = m.lastgroup
         if kind == "bare" and NAME.match(m["bare"]) and m["bare"] in held:
             span = held[m["bare"]]
@@ -120,19 +129,27 @@ def assigned_literals(data: bytes) -> dict[tuple[int, int], set[bytes]]:
         names = targets(m["name"], m["type"])
         held[names[0]] = span
         reached.setdefault(span, set()).update(names)
+    for m in DEFINITION.finditer(data):
+        reached.setdefault(m.span("double"), set()).add(m["name"])
     return reached
 
 
+def is_place(name: bytes, literal: bytes) -> bool:
+    """Whether the name says that it holds a file's or a service's place, and the literal is one."""
+    parts = PARTS.findall(name)
+    return bool(parts) and parts[-1].lower() in PLACE_NAMES and PLACE.match(literal) is not None
+
+
 def named_spans(data: bytes, known: list[Span]) -> list[Span]:
-    """Literals outside ``known`` spans whose names and randomness mark them as secrets."""
+    """Literals whose names and randomness mark them as secrets, unless a ``known`` span covers them whole."""
     lowered = data.lower()
     if not any(name in lowered for name in STRONG):
         return []
     found = []
     for (start, end), names in assigned_literals(data).items():
-        if end - start < SHORTEST_LITERAL or any(s < end and start < e for s, e, _ in known):
+        if end - start < SHORTEST_LITERAL or any(s <= start and end <= e for s, e, _ in known):
             continue
-        weight = max(map(sensitivity, names))
+        weight = max((sensitivity(name) for name in names if not is_place(name, data[start:end])), default=0)
         if weight > 1 and weight + randomness(data[start:end]) >= LEAST_SCORE:
             found.append((start, end, "named"))
     return found
