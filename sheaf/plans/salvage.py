@@ -145,7 +145,7 @@ def salvage_records(
     """
     failed = outcomes.filter("first_bad is not null").select("file_id", "stored")
     chosen = files.join(failed.select("file_id"), "file_id", "left_semi")
-    records = cut_lineage(LD.file_records(chosen, lines, chunk_lines), "records")
+    records = LD.file_records(chosen, lines, chunk_lines)
     plan = cut_lineage(LD.file_plan(chosen, records), "plan")
     next_record = F.col("record_index") == F.col("stored") + 1
     first = records.select("file_id", "chunk", "record_index", "line_no").join(LD.per_chunk(failed, records), ["file_id", "chunk"])

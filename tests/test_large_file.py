@@ -45,6 +45,11 @@ def test_large_file_is_spread_over_tasks(spark, sf001, shuffled):
     assert tasks_of_largest(loading.stored_rows(validated, outcomes, 1)) > 4
 
 
+def test_records_are_read_again_without_moving_texts(spark, sf001, shuffled):
+    found = loading.file_records(read_table(spark, sf001, "csv_files"), read_table(spark, sf001, "csv_lines"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_chunk_size_changes_nothing(spark, data_root, folder, shuffled):
     tables = f"{data_root}/{folder}"
