@@ -116,21 +116,26 @@ def estimate_prior(of_good: np.ndarray, of_mixed: np.ndarray, n_good: int, n_mix
     return float(np.clip(of_mixed[best] / of_good[best], 0.05, 0.98))
 
 
-def shares_above(texts: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The share of ``texts`` (``text``) whose score is at least each cut, and their number. One row leaves a task."""
+def cuts_reached(texts: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> DataFrame:
+    """``doc_id, reached`` of every row of ``texts``: how many of the ascending ``cuts`` its score is at least."""
+
+    @F.pandas_udf("int")
+    def reached(texts: pd.Series) -> pd.Series:
+        styles = np.array([style(t) for t in texts], float).reshape(len(texts), -1)
+        return pd.Series(np.searchsorted(cuts, expand(styles) @ weights, side="right") if len(texts) else [], dtype="int32")
+
+    # Called nondeterministic, or Spark would run a later join first and shuffle the texts for it.
+    return texts.select("doc_id", reached.asNondeterministic()("text").alias("reached"))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        above, n = np.zeros(len(cuts), "int64"), 0
-        for batch in batches:
-            if len(batch):
-                scores = np.sort(expand(np.array([style(t) for t in batch["text"]])) @ weights)
-                above += len(scores) - np.searchsorted(scores, cuts)
-                n += len(scores)
-        yield pd.DataFrame({"at": np.arange(len(cuts) + 1), "n": [*above, n]})
 
-    counts = texts.select("text").mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at")
-    *above, n = [row.n for row in counts.collect()]
-    return np.array(above) / max(1, n), max(1, n)
+def shares_above(texts: DataFrame, labels: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The share of ``texts`` without a row in ``labels`` whose score is at least each cut, and their number."""
+    unlabelled = cuts_reached(texts, weights, cuts).join(labels.select("doc_id"), "doc_id", "left_anti")
+    n = np.zeros(len(cuts) + 1, "int64")
+    for row in unlabelled.groupBy("reached").agg(F.count("*").alias("n")).collect():
+        n[row.reached] = row.n
+    total = max(1, int(n.sum()))
+    return n[::-1].cumsum()[::-1][1:] / total, total
 
 
 def held_out(doc_id: Column) -> Column:
@@ -178,8 +183,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     if min(len(good), len(mixed)) < 2:
         return np.zeros(good.shape[1])
     weights, cuts, of_good = rough_cuts(good, mixed)
-    unlabelled = docs.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id"), "doc_id", "left_anti")
-    of_mixed, n_mixed = shares_above(unlabelled, weights, cuts)
+    of_mixed, n_mixed = shares_above(docs.filter(~held_out(F.col("doc_id"))), labels, weights, cuts)
     return minimise(good, mixed, estimate_prior(of_good, of_mixed, len(good) // 2, n_mixed))
 
 
