@@ -19,6 +19,7 @@ from sheaf.plans.loading import REQUIRED_HEADER
 from sheaf.session import cut_lineage, use_document_json_rules
 
 FILE_ROWS = 1_000_000
+FILE_BYTES = 64 << 20  # text that one task sorts in memory
 
 
 def _is_object(node: Column) -> Column:
@@ -92,21 +93,24 @@ def csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))), ",")
 
 
-def write_csv(records: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> None:
+def write_csv(records: DataFrame, folder: str, file_rows: int = FILE_ROWS, file_bytes: int = FILE_BYTES) -> None:
     """Write ``records`` (see :func:`csv_records`) as CSV files below ``folder``, each starting with its header.
 
-    Records without a header are left out. A file holds about ``file_rows`` records.
+    Records without a header are left out. A file holds about ``file_rows`` records or
+    ``file_bytes`` of text, whichever is less, because one task orders it.
     """
-    placed = records.filter("header is not null").withColumn("layout", F.sha2(csv_line(F.col("header")), 256))
-    sizes = placed.groupBy("layout").agg(F.ceil(F.count("*") / file_rows).alias("files"))
-    part = F.pmod(F.xxhash64("id"), F.col("files"))
+    placed = records.filter("header is not null").select("id", csv_line(F.col("header")).alias("head"), csv_line(F.col("fields")).alias("line"))
+    placed = placed.withColumn("layout", F.sha2("head", 256))
+    n_bytes = F.sum((F.octet_length("head") + F.octet_length("line")).cast("long"))
+    sizes = placed.groupBy("layout").agg(F.ceil(F.greatest(F.count("*") / file_rows, n_bytes / file_bytes)).alias("files"))
+    # Written, so that Spark knows how small it is and need not shuffle the records by header.
+    sizes = cut_lineage(sizes, "csv-sizes")
     in_file = Window.partitionBy("layout", "part").orderBy("id")
-    line = csv_line(F.col("fields"))
     (
         placed.join(sizes, "layout")
-        .withColumn("part", part)
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("files")))
         .withColumn("at", F.row_number().over(in_file))
-        .select("layout", "part", F.when(F.col("at") == 1, F.concat(csv_line(F.col("header")), F.lit("\n"), line)).otherwise(line).alias("line"))
+        .select("layout", "part", F.when(F.col("at") == 1, F.concat("head", F.lit("\n"), "line")).otherwise(F.col("line")).alias("line"))
         .write.partitionBy("layout", "part")
         .text(folder)
     )
