@@ -34,8 +34,10 @@ def commas(text: Column) -> Column:
 def left_out_lines(lines: DataFrame, starts: DataFrame, chunk_lines: int) -> DataFrame:
     """``lines`` of the files of ``starts`` (``file_id, start, width``) from line ``start`` on, with their ``chunk``."""
     kept = lines.select("file_id", "line_no", "text", C.chunk_of(F.col("line_no"), chunk_lines).alias("chunk"))
+    # Written, so that Spark knows how small it is and need not shuffle the lines of all other files.
+    starts = cut_lineage(LD.per_chunk(starts, kept), "start-chunks")
     return (
-        kept.join(LD.per_chunk(starts, kept), ["file_id", "chunk"])
+        kept.join(starts, ["file_id", "chunk"])
         .filter("line_no >= start")
         .dropDuplicates(["file_id", "chunk", "line_no"])
         .drop("start")
