@@ -58,3 +58,10 @@ def test_chunk_size_changes_nothing(spark, data_root, folder, shuffled):
     use_document_json_rules(spark)
     _, rows = loading.load(files, lines, table, "small-chunks", chunk_lines=3)
     assert sorted(rows.collect()) == sorted(jobs.loaded_user_rows(spark, tables).collect())
+
+
+def test_headers_are_laid_out_by_several_tasks(spark):
+    files = spark.range(40).coalesce(1).selectExpr("id as file_id", "timestamp_seconds(id) as arrived_at", "string(null) as batch_size")
+    headers = files.selectExpr("file_id", "0L as record_index", "'name.firstName,name.lastName,age' as record")
+    plan = loading.file_plan(files, headers)
+    assert plan.select(F.spark_partition_id().alias("task")).distinct().count() > 1
