@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 import brute_loader as B
+from sheaf.operators import mapping
 from sheaf.plans import jobs
 from test_loading import _tables
 
@@ -171,3 +172,12 @@ def test_csv_scan(spark, folder):
         for r in jobs.csv_scan(spark, folder).collect()
     }
     assert got == want
+
+
+def test_each_part_of_a_record_is_worked_out_once(spark):
+    cells = [("name.firstName", "Ann"), ("name.lastName", "Lee"), ("age", "41")]
+    records = spark.createDataFrame([(1, cells)], "record_id long, cells array<struct<path string, value string>>")
+    mapped = mapping.map_dotted_records(records)
+    assert mapped.select("name", "age", "error").collect() == [("Ann Lee", 41, None)]
+    plan = mapped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
